@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segue.operators import audit
 from segue.operators import continuation as cont
 from segue.operators import similarity as sim
 from segue.plans.common import Search
@@ -88,3 +89,98 @@ def shuffle_backfill(spark: SparkSession, data_dir: str, seed: int = 7, k: int =
     """Continuation whose pool part is permuted per query (same seed, same order)."""
     search = Search(spark, data_dir)
     return cont.explode_lists(recommendation_lists(search, k, n, shuffle_seed=seed))
+
+
+def neighborhood_votes(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K) -> DataFrame:
+    """(pid, track_uri, votes): entries of each track over a query's neighbours."""
+    search = Search(spark, data_dir)
+    return cont.neighborhood_votes(search.neighbors(k), search.corpus)
+
+
+def hot_tracks(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K) -> DataFrame:
+    """Every query's voted vocabulary tracks ranked by votes, seeds kept, no backfill."""
+    search = Search(spark, data_dir)
+    return search.ranked_candidates(search.neighbors(k))
+
+
+def backfill_pool(spark: SparkSession, data_dir: str, size: int = cont.DEFAULT_POOL_SIZE) -> DataFrame:
+    """(position, track_uri, tid): popular tracks that are a seed of no query."""
+    search = Search(spark, data_dir)
+    return cont.backfill_pool(search.track_vocab, search.queries, size)
+
+
+def _stages(search: Search, k: int):
+    searched = search.query_sets().select("pid")
+    neighbors = search.neighbors(k).persist()
+    ranked = search.ranked_candidates(neighbors)
+    fresh = cont.remove_seeds(ranked, search.seeds())
+    return searched, neighbors, ranked, fresh
+
+
+def missing_playlists(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K) -> DataFrame:
+    """(pid, reason) for queries without any non-seed candidate, first reason that applies."""
+    search = Search(spark, data_dir)
+    searched, neighbors, ranked, fresh = _stages(search, k)
+
+    def flag(df, name):
+        return df.select("pid").distinct().withColumn(name, F.lit(True))
+    q = (search.queries.select("pid").join(flag(searched, "_s"), "pid", "left")
+         .join(flag(neighbors, "_n"), "pid", "left").join(flag(ranked, "_c"), "pid", "left")
+         .join(flag(fresh, "_f"), "pid", "left"))
+    reason = (F.when(F.col("_s").isNull(), "not_searched").when(F.col("_n").isNull(), "no_neighbours")
+              .when(F.col("_c").isNull(), "no_vocab_candidates").when(F.col("_f").isNull(), "only_seeds"))
+    return q.select("pid", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def stage_coverage(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K,
+                   n: int = cont.DEFAULT_LIST_LENGTH) -> DataFrame:
+    """Distinct queries surviving each stage; 'final' must equal 'queries'."""
+    search = Search(spark, data_dir)
+    searched, neighbors, ranked, fresh = _stages(search, k)
+    final = cont.explode_lists(recommendation_lists(search, k, n))
+    return audit.stage_coverage([("queries", search.queries), ("searched", searched),
+                                 ("with_neighbours", neighbors), ("with_candidates", ranked),
+                                 ("with_new_candidates", fresh), ("final", final)])
+
+
+def short_lists(spark: SparkSession, data_dir: str, n: int = cont.DEFAULT_LIST_LENGTH,
+                k: int = sim.DEFAULT_K) -> DataFrame:
+    """Queries whose final list is shorter than n."""
+    search = Search(spark, data_dir)
+    return audit.short_lists(recommendation_lists(search, k, n), search.queries, n)
+
+
+def validate_recommendations(spark: SparkSession, data_dir: str, n: int = cont.DEFAULT_LIST_LENGTH,
+                             k: int = sim.DEFAULT_K) -> DataFrame:
+    """Per-query audit of the final lists (length, repeats, blanks, unknown tracks, leaks)."""
+    search = Search(spark, data_dir)
+    known = search.corpus.select(F.explode(F.col("tracks.track_uri")).alias("track_uri")).distinct()
+    return audit.validate_lists(recommendation_lists(search, k, n), search.queries, search.seeds(), known, n)
+
+
+def seed_hits(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K,
+              n: int = cont.DEFAULT_LIST_LENGTH) -> DataFrame:
+    """Seeds found in the final lists, with their ranks (a correct job gives none)."""
+    search = Search(spark, data_dir)
+    ranked = cont.explode_lists(recommendation_lists(search, k, n))
+    return audit.seed_hits(ranked, search.seeds())
+
+
+def write_recommendations(spark: SparkSession, data_dir: str, path: str | None = None, fmt: str = "parquet",
+                          k: int = sim.DEFAULT_K, n: int = cont.DEFAULT_LIST_LENGTH) -> DataFrame:
+    """(pid, tracks) written to ``path`` as Parquet or CSV and read back."""
+    path = path or scratch_path(spark, f"recommendations-{fmt}")
+    lists = recommendation_lists(Search(spark, data_dir), k, n)
+    sinks.write_array_table(lists, path, "tracks", fmt)
+    return sinks.read_array_table(spark, path, schemas.RECOMMENDATIONS, "tracks", fmt)
+
+
+def write_submission(spark: SparkSession, data_dir: str, path: str | None = None, team: str = DEFAULT_TEAM,
+                     contact: str = DEFAULT_CONTACT, track: str = "main", k: int = sim.DEFAULT_K,
+                     n: int = cont.DEFAULT_LIST_LENGTH) -> DataFrame:
+    """(line_no, text) of the submission file, written to ``path`` as one text file."""
+    path = path or scratch_path(spark, "submission")
+    lists = recommendation_lists(Search(spark, data_dir), k, n)
+    lines = sinks.submission_lines(lists, team, contact, track).persist()
+    sinks.write_submission(lines, path)
+    return lines
