@@ -44,6 +44,11 @@ def neighborhood_votes(neighbors: DataFrame, corpus: DataFrame, field: str = "tr
     per_list = (corpus.select(F.col("pid").alias("recpid"), F.explode(F.col("tracks")[field]).alias(field))
                 .where(~is_blank(field))
                 .groupBy("recpid", field).agg(F.count(F.lit(1)).alias("n")))
+    return votes_from_counts(neighbors, per_list, field)
+
+
+def votes_from_counts(neighbors: DataFrame, per_list: DataFrame, field: str = "track_uri") -> DataFrame:
+    """Votes from per-playlist entry counts (recpid, <field>, n)."""
     return (neighbors.select("pid", "recpid").join(per_list, "recpid")
             .groupBy("pid", field).agg(F.sum("n").cast("long").alias("votes")))
 
@@ -108,9 +113,11 @@ def fill_lists(queries: DataFrame, cands: DataFrame, pool: Column, n: int = DEFA
         per_query = own_seeds.groupBy("pid").agg(F.collect_set("track_uri").alias("_own"))
         base = base.join(per_query, "pid", "left")
         own = F.coalesce(F.col("_own"), F.array().cast("array<string>"))
-        filler = F.slice(F.filter(pool, lambda t: ~F.array_contains(own, t)), 1, pool_size)
+        filler = F.slice(F.array_except(pool, own), 1, pool_size)
     cand_col = F.slice(cand_col, 1, n)
-    filler = F.filter(filler, lambda t: ~F.array_contains(cand_col, t))
+    # array_except keeps the order of its first argument and uses a hash set, so the
+    # pool is filtered in one pass instead of comparing every pair.
+    filler = F.array_except(filler, cand_col)
     filler = F.slice(filler, 1, F.greatest(F.lit(n) - F.size(cand_col), F.lit(0)))
     if shuffle_seed is not None:
         keyed = F.transform(filler, lambda t: F.struct(

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +82,8 @@ def global_row_number(df: DataFrame, order: list[tuple[str, bool]], name: str =
     unique together, so the order is total and the numbering has no ties.
     """
     keys = [c for c, _ in order]
+    # The input is read by the size check and again by the numbering; keep it.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     total = df.count()
     if total <= single_task_rows:
         w = Window.orderBy(*_order_columns(order))

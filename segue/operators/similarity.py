@@ -76,7 +76,7 @@ def batch_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFA
     """Up to k nearest corpus playlists per query among its min-hash candidates."""
     params = params or hash_parameters(DEFAULT_TABLES)
     qs = with_signatures(query_sets, params)
-    cs = with_signatures(corpus_sets, params)
+    cs = corpus_sets if "signature" in corpus_sets.columns else with_signatures(corpus_sets, params)
     pairs = bucket_pairs(qs, cs)
     if exclude_self:
         pairs = pairs.where(F.col("pid") != F.col("recpid"))

@@ -64,6 +64,16 @@ def count_vectorize(bags: DataFrame, vocab: DataFrame, col: str = "features") ->
                     F.coalesce(F.col("_v.count"), F.array().cast("array<int>")).alias("counts")))
 
 
+def index_sets(bags: DataFrame, vocab: DataFrame, col: str = "features") -> DataFrame:
+    """(pid, indices): sorted distinct in-vocabulary indices per bag, one aggregation.
+
+    Bags without any known term have no row; search needs the sets only.
+    """
+    index = vocab.select("term", (F.col("tid") - 1).cast("int").alias("index"))
+    return (bag_terms(bags, col).join(index, "term").groupBy("pid")
+            .agg(F.array_sort(F.collect_set("index")).alias("indices")))
+
+
 def build_dictionary(corpus: DataFrame) -> DataFrame:
     """(kind, uri, id): dense 0-based ids for distinct track, album and artist URIs,
     numbered within each kind in ascending URI order."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +53,13 @@ class Search:
         self.data_dir = data_dir
         self.params = hash_parameters(tables_, seed)
         self.min_terms = min_terms
-        self.corpus = load_corpus(spark, data_dir)
+        # The corpus feeds the vocabularies, the vectors and the votes; keep one copy.
+        self.corpus = load_corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
         self.queries = load_queries(spark, data_dir)
         self._feature_vocab = None
         self._track_vocab = None
+        self._corpus_sets = None
+        self._track_counts = None
 
     @property
     def feature_vocab(self) -> DataFrame:
@@ -76,10 +80,20 @@ class Search:
         return feature_vectors(self.queries, self.feature_vocab)
 
     def corpus_sets(self) -> DataFrame:
-        return sim.item_sets(self.corpus_vectors(), self.min_terms)
+        """The search index: searchable corpus sets with their signatures, built once."""
+        if self._corpus_sets is None:
+            sets = sim.item_sets(voc.index_sets(merge_features(self.corpus), self.feature_vocab), self.min_terms)
+            self._corpus_sets = sim.with_signatures(sets, self.params).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._corpus_sets
+
+    def track_counts(self) -> DataFrame:
+        """(recpid, track_uri, n) of the corpus, the right side of every vote join."""
+        if self._track_counts is None:
+            self._track_counts = cont.playlist_track_counts(self.corpus).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._track_counts
 
     def query_sets(self) -> DataFrame:
-        return sim.item_sets(self.query_vectors(), self.min_terms)
+        return sim.item_sets(voc.index_sets(merge_features(self.queries), self.feature_vocab), self.min_terms)
 
     def neighbors(self, k: int = sim.DEFAULT_K, exact: bool = False) -> DataFrame:
         """(pid, rank, recpid, distance) for the queries."""
@@ -90,6 +104,9 @@ class Search:
     def seeds(self) -> DataFrame:
         return cont.seed_tracks(self.queries)
 
+    def votes(self, neighbors: DataFrame) -> DataFrame:
+        return cont.votes_from_counts(neighbors, self.track_counts())
+
     def ranked_candidates(self, neighbors: DataFrame, limit: int | None = None) -> DataFrame:
-        votes = cont.neighborhood_votes(neighbors, self.corpus)
+        votes = self.votes(neighbors)
         return cont.rank_candidates(votes, self.track_vocab, limit)

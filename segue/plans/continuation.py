@@ -30,7 +30,7 @@ def recommendation_lists(search: Search, k: int = sim.DEFAULT_K, n: int = cont.D
     """(pid, tracks) for every query: non-seed candidates by rank, then the pool."""
     neighbors = search.neighbors(k, exact=exact)
     seeds = search.seeds()
-    votes = cont.remove_seeds(cont.neighborhood_votes(neighbors, search.corpus), seeds)
+    votes = cont.remove_seeds(search.votes(neighbors), seeds)
     cands = cont.candidate_lists(cont.rank_candidates(votes, search.track_vocab, limit=n))
     if own_backfill:
         widest = (seeds.groupBy("pid").count().agg(F.max("count")).collect()[0][0]) or 0
@@ -94,7 +94,7 @@ def shuffle_backfill(spark: SparkSession, data_dir: str, seed: int = 7, k: int =
 def neighborhood_votes(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K) -> DataFrame:
     """(pid, track_uri, votes): entries of each track over a query's neighbours."""
     search = Search(spark, data_dir)
-    return cont.neighborhood_votes(search.neighbors(k), search.corpus)
+    return search.votes(search.neighbors(k))
 
 
 def hot_tracks(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K) -> DataFrame:

@@ -21,7 +21,7 @@ from segue.sources import schemas, sinks
 def minhash_signatures(spark: SparkSession, data_dir: str, tables: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """(pid, signature) of every searchable corpus playlist."""
     s = Search(spark, data_dir, tables, seed)
-    return sim.with_signatures(s.corpus_sets(), s.params).select("pid", "signature")
+    return s.corpus_sets().select("pid", "signature")
 
 
 def batch_neighbors(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K, tables: int = 5,
@@ -111,7 +111,8 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, key: int | None = None
     s = Search(spark, data_dir, tables, seed)
     if key is None:
         key = s.queries.agg(F.min("pid")).collect()[0][0]
-    candidates = s.corpus_sets().unionByName(s.query_sets())
+    cols = ["pid", "items", "n_items"]
+    candidates = s.corpus_sets().select(*cols).unionByName(s.query_sets().select(*cols))
     return sim.nearest_neighbors(key, candidates, s.corpus_sets(), k, s.params)
 
 
