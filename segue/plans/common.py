@@ -47,15 +47,19 @@ class Search:
     queries, the neighbour search and the votes all use the same ones.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, tables_: int = DEFAULT_TABLES,
-                 seed: int = DEFAULT_SEED, min_terms: int = sim.DEFAULT_MIN_TERMS):
+    def __init__(self, spark: SparkSession, data_dir: str | None, tables_: int = DEFAULT_TABLES,
+                 seed: int = DEFAULT_SEED, min_terms: int = sim.DEFAULT_MIN_TERMS,
+                 playlists: DataFrame | None = None, queries: DataFrame | None = None,
+                 title: bool = True, artists: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.params = hash_parameters(tables_, seed)
         self.min_terms = min_terms
+        self.title, self.artists = title, artists
+        raw = playlists if playlists is not None else tables.read_playlists(spark, data_dir)
         # The corpus feeds the vocabularies, the vectors and the votes; keep one copy.
-        self.corpus = load_corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        self.queries = load_queries(spark, data_dir)
+        self.corpus = latest_snapshots(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        self.queries = queries if queries is not None else load_queries(spark, data_dir)
         self._feature_vocab = None
         self._track_vocab = None
         self._corpus_sets = None
@@ -64,7 +68,8 @@ class Search:
     @property
     def feature_vocab(self) -> DataFrame:
         if self._feature_vocab is None:
-            self._feature_vocab = feature_vocabulary(self.corpus).persist()
+            terms = voc.bag_terms(self.bags(self.corpus))
+            self._feature_vocab = voc.fit_vocabulary(terms).persist()
         return self._feature_vocab
 
     @property
@@ -73,16 +78,20 @@ class Search:
             self._track_vocab = track_vocabulary(self.corpus).persist()
         return self._track_vocab
 
+    def bags(self, playlists: DataFrame) -> DataFrame:
+        """(pid, features) with the feature parts this search uses."""
+        return merge_features(playlists, title=self.title, artists=self.artists)
+
     def corpus_vectors(self) -> DataFrame:
-        return feature_vectors(self.corpus, self.feature_vocab)
+        return voc.count_vectorize(self.bags(self.corpus), self.feature_vocab)
 
     def query_vectors(self) -> DataFrame:
-        return feature_vectors(self.queries, self.feature_vocab)
+        return voc.count_vectorize(self.bags(self.queries), self.feature_vocab)
 
     def corpus_sets(self) -> DataFrame:
         """The search index: searchable corpus sets with their signatures, built once."""
         if self._corpus_sets is None:
-            sets = sim.item_sets(voc.index_sets(merge_features(self.corpus), self.feature_vocab), self.min_terms)
+            sets = sim.item_sets(voc.index_sets(self.bags(self.corpus), self.feature_vocab), self.min_terms)
             self._corpus_sets = sim.with_signatures(sets, self.params).persist(StorageLevel.MEMORY_AND_DISK)
         return self._corpus_sets
 
@@ -93,7 +102,7 @@ class Search:
         return self._track_counts
 
     def query_sets(self) -> DataFrame:
-        return sim.item_sets(voc.index_sets(merge_features(self.queries), self.feature_vocab), self.min_terms)
+        return sim.item_sets(voc.index_sets(self.bags(self.queries), self.feature_vocab), self.min_terms)
 
     def neighbors(self, k: int = sim.DEFAULT_K, exact: bool = False) -> DataFrame:
         """(pid, rank, recpid, distance) for the queries."""
