@@ -35,3 +35,13 @@ def ngrams(values, n: int) -> Column:
     count = F.size(arr) - n + 1
     starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.array_join(F.slice(arr, i + 1, n), " "))
+
+
+def project_track_field(tracks, field: str) -> Column:
+    """The struct array as one parallel array of a field, e.g. all track URIs."""
+    return _col(tracks)[field]
+
+
+def truncate_list(c, n: int = 500) -> Column:
+    """The first n entries of an array."""
+    return F.slice(_col(c), 1, n)

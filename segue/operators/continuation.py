@@ -131,3 +131,9 @@ def explode_lists(lists: DataFrame) -> DataFrame:
     """(pid, rank, track_uri) with 1-based rank; empty lists give no rows."""
     return lists.select("pid", F.posexplode("tracks").alias("_p", "track_uri")).select(
         "pid", (F.col("_p") + 1).cast("int").alias("rank"), "track_uri")
+
+
+def neighbor_tracks(neighbors: DataFrame, corpus: DataFrame) -> DataFrame:
+    """(pid, recpid, rank, pos, track_uri): every entry of every neighbour's list."""
+    entries = corpus.select(F.col("pid").alias("recpid"), F.posexplode(F.col("tracks.track_uri")).alias("pos", "track_uri"))
+    return neighbors.select("pid", "recpid", "rank").join(entries, "recpid")

@@ -54,3 +54,13 @@ def sample_playlists(corpus: DataFrame, fraction: float = 0.01, seed: int = 1) -
     scale = 1 << 30
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("pid")), F.lit(scale))
     return corpus.where(u < F.lit(int(round(fraction * scale))))
+
+
+def fill_missing_names(df: DataFrame) -> DataFrame:
+    """A null title becomes the empty string."""
+    return df.fillna({"name": ""})
+
+
+def project_track_fields(df: DataFrame, *fields: str) -> DataFrame:
+    """pid plus one parallel array per track field (track_uri -> track_uris ...)."""
+    return df.select("pid", *[F.col("tracks")[f].alias(f + "s") for f in fields])

@@ -117,3 +117,8 @@ def index_strings(df: DataFrame, col: str, labels: DataFrame) -> DataFrame:
 def decode_indices(df: DataFrame, col: str, labels: DataFrame, out: str = "label") -> DataFrame:
     """Map indices in ``col`` back to their labels (IndexToString)."""
     return df.join(labels.select(F.col("index").alias(col), F.col("label").alias(out)), col)
+
+
+def vocabulary_table(terms: DataFrame, order: list[tuple[str, bool]], term: str = "term") -> DataFrame:
+    """(term, tid): an ordered term list numbered from 1 in ``order``."""
+    return global_row_number(terms, order, "tid").select(F.col(term).alias("term"), F.col("tid").cast("int"))
