@@ -90,19 +90,84 @@ def shared_counts(query_sets: DataFrame, corpus_sets: DataFrame) -> DataFrame:
     return q.join(c, "item").groupBy("pid", "recpid").agg(F.count(F.lit(1)).alias("shared"))
 
 
+HOT_MIN_PLAYLISTS = 1000
+HOT_SHARE = 0.01
+
+
+def _score_pairs(pairs: DataFrame, query_sets: DataFrame, corpus_sets: DataFrame) -> DataFrame:
+    return _attach_distance(pairs, query_sets.select("pid", "items", "n_items"),
+                            corpus_sets.select("pid", "items", "n_items"))
+
+
+def _distance(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return F.lit(1.0) - shared.cast("double") / (size_a + size_b - shared).cast("double")
+
+
 def exact_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,
-                    exclude_self: bool = False) -> DataFrame:
-    """The k corpus playlists with the smallest exact distance (< 1) per query."""
-    pairs = shared_counts(query_sets, corpus_sets)
+                    exclude_self: bool = False, hot_min: int = HOT_MIN_PLAYLISTS,
+                    hot_share: float = HOT_SHARE) -> DataFrame:
+    """The k corpus playlists with the smallest exact distance (< 1) per query.
+
+    Exact top-k with pruning, so an index held by a large share of the corpus does
+    not pair every query holding it with that whole share:
+
+    1. Indices held by more than max(hot_min, hot_share * corpus) playlists are hot.
+       There are at most (mean set size) / hot_share of them, so they are collected
+       and inlined.  Pairs sharing a non-hot index are formed through the inverted
+       index of the non-hot indices; each exploded row carries its set's hot indices,
+       so the shared count is the number of joined rows plus the hot overlap.
+    2. A pair sharing only hot indices shares at most h of them, h being the query's
+       number of hot indices, so its distance is at least 1 - h / |q|.  Such pairs are
+       formed (through the hot postings) only for queries with fewer than k phase-one
+       neighbours or whose k-th phase-one distance is not below that bound.
+    The union of both phases holds every pair that can be among the first k, so the
+    ranking equals ranking all pairs sharing an index.
+    """
+    n_corpus = corpus_sets.count()
+    limit = max(hot_min, int(hot_share * n_corpus))
+    corpus_items = corpus_sets.select(F.col("pid").alias("recpid"), F.explode("items").alias("item"))
+    hot_list = [r[0] for r in corpus_items.groupBy("item").count().where(F.col("count") > limit)
+                .select("item").collect()]
+    hot = F.array(*[F.lit(i) for i in hot_list]).cast("array<int>")
+
+    def split(sets, key):
+        return sets.select(F.col("pid").alias(key), "n_items", "items",
+                           F.array_intersect("items", hot).alias("hot_" + key))
+
+    q = split(query_sets, "pid")
+    c = split(corpus_sets, "recpid")
+    cold_q = q.select("pid", F.col("n_items").alias("_qn"), "hot_pid",
+                      F.explode(F.array_except("items", hot)).alias("item"))
+    cold_c = c.select("recpid", F.col("n_items").alias("_cn"), "hot_recpid",
+                      F.explode(F.array_except("items", hot)).alias("item"))
+    joined = cold_q.join(cold_c, "item")
     if exclude_self:
-        pairs = pairs.where(F.col("pid") != F.col("recpid"))
-    qn = query_sets.select("pid", F.col("n_items").alias("_qn"))
-    cn = corpus_sets.select(F.col("pid").alias("recpid"), F.col("n_items").alias("_cn"))
-    scored = (pairs.join(qn, "pid").join(cn, "recpid")
-              .select("pid", "recpid",
-                      (F.lit(1.0) - F.col("shared").cast("double")
-                       / (F.col("_qn") + F.col("_cn") - F.col("shared")).cast("double")).alias("distance")))
-    return rank_neighbors(scored, k)
+        joined = joined.where(F.col("pid") != F.col("recpid"))
+    pairs1 = joined.groupBy("pid", "recpid").agg(
+        F.count(F.lit(1)).alias("_cold"), F.first("_qn").alias("_qn"), F.first("_cn").alias("_cn"),
+        F.first("hot_pid").alias("_qh"), F.first("hot_recpid").alias("_ch"))
+    shared1 = F.col("_cold") + F.size(F.array_intersect("_qh", "_ch"))
+    scored1 = pairs1.select("pid", "recpid", _distance(shared1, F.col("_qn"), F.col("_cn")).alias("distance"))
+    top1 = rank_neighbors(scored1, k)
+    if not hot_list:
+        return top1
+
+    found = top1.groupBy("pid").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth"))
+    bound = F.lit(1.0) - F.size("hot_pid").cast("double") / F.col("n_items").cast("double")
+    need = (q.where(F.size("hot_pid") > 0).join(found, "pid", "left")
+            .where(F.col("_found").isNull() | (F.col("_found") < k) | (bound <= F.col("_kth"))))
+    hot_q = need.select("pid", F.col("n_items").alias("_qn"), F.col("items").alias("_qa"),
+                        F.explode("hot_pid").alias("item"))
+    hot_c = c.select("recpid", F.col("n_items").alias("_cn"), F.col("items").alias("_ca"),
+                     F.explode("hot_recpid").alias("item"))
+    pairs2 = hot_q.join(hot_c, "item").drop("item").dropDuplicates(["pid", "recpid"])
+    if exclude_self:
+        pairs2 = pairs2.where(F.col("pid") != F.col("recpid"))
+    # Pairs that also share a non-hot index were scored in phase one.
+    only_hot = pairs2.where(F.size(F.array_intersect(F.array_except("_qa", hot), "_ca")) == 0)
+    scored2 = only_hot.select("pid", "recpid", _distance(F.size(F.array_intersect("_qa", "_ca")),
+                                                         F.col("_qn"), F.col("_cn")).alias("distance"))
+    return rank_neighbors(top1.select("pid", "recpid", "distance").unionByName(scored2), k)
 
 
 def neighbor_lists(neighbors: DataFrame, queries: DataFrame) -> DataFrame:

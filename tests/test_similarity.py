@@ -105,3 +105,27 @@ def test_exact_neighbors_brute_force(spark):
             continue
         near = [p for p, s in corpus.items() if sets[pid] & s]
         assert got.get(pid, []) == sorted(near, key=lambda p: (jaccard_distance(sets[pid], corpus[p]), p))[:5]
+
+
+@pytest.mark.parametrize("hot_min", [1, 3, 10_000])
+def test_pruned_exact_neighbors_equal_brute_force(spark, hot_min):
+    rng = random.Random(9)
+    rows = []
+    for pid in range(80):
+        # Index 0 is held by most playlists, 1 and 2 by many: they become hot.
+        items = {0} if pid % 5 else set()
+        items |= {1} if pid % 3 == 0 else set()
+        items |= {2} if pid % 4 == 0 else set()
+        items |= {rng.randrange(3, 40) for _ in range(rng.randrange(0, 5))}
+        if len(items) < 2:
+            items |= {0, 1}
+        rows.append((pid, sorted(items)))
+    df = spark.createDataFrame(rows, "pid long, indices array<int>")
+    sets = {p: set(i) for p, i in rows}
+    q, c = sim.item_sets(df.where(F.col("pid") < 20)), sim.item_sets(df)
+    got = {}
+    for r in sim.exact_neighbors(q, c, k=6, exclude_self=True, hot_min=hot_min, hot_share=0.0).orderBy("pid", "rank").collect():
+        got.setdefault(r.pid, []).append((r.recpid, round(r.distance, 9)))
+    for pid in range(20):
+        near = [(p, round(jaccard_distance(sets[pid], s), 9)) for p, s in sets.items() if p != pid and sets[pid] & s]
+        assert got.get(pid, []) == sorted(near, key=lambda x: (x[1], x[0]))[:6]
