@@ -70,17 +70,86 @@ def rank_neighbors(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
             .select("pid", "rank", "recpid", "distance"))
 
 
+HOT_MIN_PLAYLISTS = 1000
+HOT_SHARE = 0.01
+
+
+def _distance(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return F.lit(1.0) - shared.cast("double") / (size_a + size_b - shared).cast("double")
+
+
 def batch_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,
-                    params: list[tuple[int, int]] | None = None,
-                    exclude_self: bool = False) -> DataFrame:
-    """Up to k nearest corpus playlists per query among its min-hash candidates."""
+                    params: list[tuple[int, int]] | None = None, exclude_self: bool = False,
+                    hot_min: int = HOT_MIN_PLAYLISTS, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Up to k nearest corpus playlists per query among its min-hash candidates.
+
+    Candidates are corpus playlists sharing a (table, hash) bucket with the query.  A
+    bucket holding more than max(hot_min, hot_share * corpus) corpus playlists is hot
+    (there are at most tables / hot_share of them).  Without hot buckets all pairs come
+    from one bucket join.  Otherwise the result stays exact without joining queries to
+    whole hot buckets:
+
+    * pairs sharing a cold bucket come from the bucket join without hot buckets;
+    * pairs sharing a non-hot index come from the inverted index of non-hot indices and
+      are kept when their signatures agree in some table;
+    * the remaining candidates share only hot buckets and only hot indices, so their
+      distance is at least 1 - h / |q| (h = hot indices of the query); they are formed
+      only for queries with fewer than k neighbours so far or whose k-th distance is not
+      below that bound.
+    """
     params = params or hash_parameters(DEFAULT_TABLES)
     qs = with_signatures(query_sets, params)
     cs = corpus_sets if "signature" in corpus_sets.columns else with_signatures(corpus_sets, params)
-    pairs = bucket_pairs(qs, cs)
-    if exclude_self:
-        pairs = pairs.where(F.col("pid") != F.col("recpid"))
-    return rank_neighbors(_attach_distance(pairs, query_sets, corpus_sets), k)
+    qb, cb = _buckets(qs, "pid"), _buckets(cs, "recpid")
+    limit = max(hot_min, int(hot_share * cs.count()))
+    hot_rows = [tuple(r) for r in cb.groupBy("table", "hash").count().where(F.col("count") > limit)
+                .select("table", "hash").collect()]
+
+    def finish(pairs):
+        if exclude_self:
+            pairs = pairs.where(F.col("pid") != F.col("recpid"))
+        return pairs
+
+    if not hot_rows:
+        pairs = finish(qb.join(cb, ["table", "hash"]).select("pid", "recpid").distinct())
+        return rank_neighbors(_attach_distance(pairs, query_sets, cs), k)
+
+    spark = query_sets.sparkSession
+    hot_b = F.broadcast(spark.createDataFrame(hot_rows, "table int, hash long"))
+    cold_pairs = (qb.join(hot_b, ["table", "hash"], "left_anti")
+                  .join(cb.join(hot_b, ["table", "hash"], "left_anti"), ["table", "hash"])
+                  .select("pid", "recpid"))
+    hot_items = [r[0] for r in cs.select(F.explode("items").alias("item")).groupBy("item").count()
+                 .where(F.col("count") > limit).select("item").collect()]
+    hot = F.array(*[F.lit(i) for i in hot_items]).cast("array<int>")
+    q_cold = qs.select("pid", F.col("signature").alias("_qs"), F.explode(F.array_except("items", hot)).alias("item"))
+    c_cold = cs.select(F.col("pid").alias("recpid"), F.col("signature").alias("_cs"),
+                       F.explode(F.array_except("items", hot)).alias("item"))
+    by_index = (q_cold.join(c_cold, "item")
+                .where(F.exists(F.arrays_zip("_qs", "_cs"), lambda z: z["_qs"] == z["_cs"]))
+                .select("pid", "recpid"))
+    pairs1 = finish(cold_pairs.unionByName(by_index).distinct())
+    top1 = rank_neighbors(_attach_distance(pairs1, query_sets, cs), k)
+
+    found = top1.groupBy("pid").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth"))
+    q_hot_b = qb.join(hot_b, ["table", "hash"], "left_semi")
+    h = F.size(F.array_intersect("items", hot))
+    bound = F.lit(1.0) - h.cast("double") / F.col("n_items").cast("double")
+    need = (qs.join(q_hot_b.select("pid").distinct(), "pid", "left_semi").where(h > 0)
+            .join(found, "pid", "left")
+            .where(F.col("_found").isNull() | (F.col("_found") < k) | (bound <= F.col("_kth")))
+            .select("pid"))
+    c_hot_b = cb.join(hot_b, ["table", "hash"], "left_semi")
+    # Phase-one pairs (a cold bucket can have a hot argmin index) are already scored.
+    pairs2 = finish(q_hot_b.join(need, "pid", "left_semi").join(c_hot_b, ["table", "hash"])
+                    .select("pid", "recpid").distinct().join(pairs1, ["pid", "recpid"], "left_anti"))
+    q_items = qs.select("pid", F.col("items").alias("_qa"), F.col("n_items").alias("_qn"))
+    c_items = cs.select(F.col("pid").alias("recpid"), F.col("items").alias("_ca"), F.col("n_items").alias("_cn"))
+    scored2 = (pairs2.join(q_items, "pid").join(c_items, "recpid")
+               .where(F.size(F.array_intersect(F.array_except("_qa", hot), "_ca")) == 0)
+               .select("pid", "recpid", _distance(F.size(F.array_intersect("_qa", "_ca")),
+                                                  F.col("_qn"), F.col("_cn")).alias("distance")))
+    return rank_neighbors(top1.select("pid", "recpid", "distance").unionByName(scored2), k)
 
 
 def shared_counts(query_sets: DataFrame, corpus_sets: DataFrame) -> DataFrame:
@@ -90,19 +159,11 @@ def shared_counts(query_sets: DataFrame, corpus_sets: DataFrame) -> DataFrame:
     return q.join(c, "item").groupBy("pid", "recpid").agg(F.count(F.lit(1)).alias("shared"))
 
 
-HOT_MIN_PLAYLISTS = 1000
-HOT_SHARE = 0.01
-
-
 def _score_pairs(pairs: DataFrame, query_sets: DataFrame, corpus_sets: DataFrame) -> DataFrame:
     return _attach_distance(pairs, query_sets.select("pid", "items", "n_items"),
                             corpus_sets.select("pid", "items", "n_items"))
 
 
-def _distance(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return F.lit(1.0) - shared.cast("double") / (size_a + size_b - shared).cast("double")
-
-
 def exact_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,
                     exclude_self: bool = False, hot_min: int = HOT_MIN_PLAYLISTS,
                     hot_share: float = HOT_SHARE) -> DataFrame:

@@ -129,3 +129,29 @@ def test_pruned_exact_neighbors_equal_brute_force(spark, hot_min):
     for pid in range(20):
         near = [(p, round(jaccard_distance(sets[pid], s), 9)) for p, s in sets.items() if p != pid and sets[pid] & s]
         assert got.get(pid, []) == sorted(near, key=lambda x: (x[1], x[0]))[:6]
+
+
+@pytest.mark.parametrize("hot_min", [2, 6, 10_000])
+def test_batch_neighbors_with_hot_buckets_equal_brute_force(spark, hot_min):
+    rng = random.Random(21)
+    rows = []
+    for pid in range(90):
+        items = {0} if pid % 4 else set()
+        items |= {1} if pid % 3 == 0 else set()
+        items |= {rng.randrange(2, 30) for _ in range(rng.randrange(1, 6))}
+        if len(items) < 2:
+            items |= {0, 1}
+        rows.append((pid, sorted(items)))
+    df = spark.createDataFrame(rows, "pid long, indices array<int>")
+    sets = {p: set(i) for p, i in rows}
+    params = hash_parameters(3, seed=4)
+    q, c = sim.item_sets(df.where(F.col("pid") < 25)), sim.item_sets(df)
+    got = {}
+    for r in sim.batch_neighbors(q, c, k=5, params=params, exclude_self=True, hot_min=hot_min,
+                                 hot_share=0.0).orderBy("pid", "rank").collect():
+        got.setdefault(r.pid, []).append((r.recpid, round(r.distance, 9)))
+    sigs = {p: signature_of(s, params) for p, s in sets.items()}
+    for pid in range(25):
+        cands = [p for p in sets if p != pid and any(x == y for x, y in zip(sigs[pid], sigs[p]))]
+        want = sorted(((p, round(jaccard_distance(sets[pid], sets[p]), 9)) for p in cands), key=lambda x: (x[1], x[0]))
+        assert got.get(pid, []) == want[:5], pid
