@@ -50,3 +50,8 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to TEST_DATA_DIR")
     return path
+
+
+@pytest.fixture(scope="session")
+def data_root_sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
