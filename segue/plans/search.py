@@ -106,11 +106,13 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, key: int | None = None
                       tables: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """(rank, recpid, distance): up to k min-hash candidates closest to playlist ``key``.
 
-    Without a key the first query (smallest pid) is used.
+    Without a key the first searchable query (smallest pid) is used.
     """
     s = Search(spark, data_dir, tables, seed)
     if key is None:
-        key = s.queries.agg(F.min("pid")).collect()[0][0]
+        key = s.query_sets().agg(F.min("pid")).collect()[0][0]
+        if key is None:
+            key = s.queries.agg(F.min("pid")).collect()[0][0]
     cols = ["pid", "items", "n_items"]
     candidates = s.corpus_sets().select(*cols).unionByName(s.query_sets().select(*cols))
     return sim.nearest_neighbors(key, candidates, s.corpus_sets(), k, s.params)
