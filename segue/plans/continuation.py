@@ -64,7 +64,7 @@ def continue_playlists(spark: SparkSession, data_dir: str, out_dir: str | None =
     search = Search(spark, data_dir)
     lists = persist_lists(spark, recommendation_lists(search, k, n), out_dir)
     check_lists(lists, search.queries)
-    sinks.write_submission(sinks.submission_lines(lists, team, contact), os.path.join(out_dir, "submission"))
+    sinks.write_submission(sinks.submission_text(lists, team, contact), os.path.join(out_dir, "submission"))
     return cont.explode_lists(lists)
 
 

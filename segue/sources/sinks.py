@@ -38,19 +38,28 @@ def read_array_table(spark: SparkSession, path: str, schema: T.StructType, array
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def submission_text(lists: DataFrame, team: str, contact: str, track: str = "main") -> DataFrame:
+    """(section, pid, text) of the submission: a team_info header, two empty lines,
+    then one line per query: the pid followed by ", uri" for each track in rank order."""
+    body = lists.select(F.lit(1).alias("section"), "pid",
+                        F.concat_ws(", ", F.col("pid").cast("string"), F.array_join("tracks", ", ")).alias("text"))
+    header = lists.sparkSession.createDataFrame(
+        [(0, 1, f"team_info,{track},{team},{contact}"), (0, 2, ""), (0, 3, "")], "section int, pid bigint, text string")
+    return header.unionByName(body)
+
+
 def submission_lines(lists: DataFrame, team: str, contact: str, track: str = "main") -> DataFrame:
-    """(line_no, text): a team_info header, two empty lines, then one line per query in
-    ascending pid order: the pid followed by ", uri" for each track in rank order."""
-    body = lists.select("pid", F.concat_ws(", ", F.col("pid").cast("string"),
-                                          F.array_join("tracks", ", ")).alias("text"))
-    numbered = global_row_number(body, [("pid", True)], "_n").select(
-        (F.col("_n") + 3).alias("line_no"), "text")
-    spark = lists.sparkSession
-    header = spark.createDataFrame(
-        [(1, f"team_info,{track},{team},{contact}"), (2, ""), (3, "")], "line_no bigint, text string")
-    return header.unionByName(numbered)
-
-
-def write_submission(lines: DataFrame, path: str) -> None:
-    """One UTF-8 text file holding the lines in order."""
-    lines.orderBy("line_no").select("text").coalesce(1).write.mode("overwrite").text(path)
+    """(line_no, text) of the submission file, numbered from 1."""
+    text = submission_text(lists, team, contact, track)
+    return global_row_number(text, [("section", True), ("pid", True)], "line_no").select("line_no", "text")
+
+
+def write_submission(text: DataFrame, path: str) -> None:
+    """One UTF-8 text file holding the lines in order.
+
+    The file is one output, so its lines meet in one task after a shuffle; everything
+    before that shuffle keeps its parallelism.
+    """
+    order = ["section", "pid"] if "section" in text.columns else ["line_no"]
+    (text.repartition(1).sortWithinPartitions(*order).select("text")
+     .write.mode("overwrite").text(path))

@@ -9,6 +9,7 @@ Valid lines are then decoded with ``from_json`` and the declared schema.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +86,8 @@ def first_copies(decoded: DataFrame) -> DataFrame:
 
 def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(playlists, quarantine, classified) for a batch of delivered lines."""
-    classified = classify_lines(lines)
+    # Playlists, quarantine and counts all read the classification; parse once.
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     playlists = first_copies(decode_valid(classified)).select(*[f.name for f in schemas.INGESTED.fields])
     return playlists, quarantine(classified), classified
 
