@@ -78,6 +78,12 @@ class Search:
             self._track_vocab = track_vocabulary(self.corpus).persist()
         return self._track_vocab
 
+    def release(self) -> None:
+        """Drop the cached corpus, vocabularies and index (after results are written)."""
+        for df in (self.corpus, self._feature_vocab, self._track_vocab, self._corpus_sets, self._track_counts):
+            if df is not None:
+                df.unpersist()
+
     def bags(self, playlists: DataFrame) -> DataFrame:
         """(pid, features) with the feature parts this search uses."""
         return merge_features(playlists, title=self.title, artists=self.artists)

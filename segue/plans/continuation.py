@@ -65,6 +65,7 @@ def continue_playlists(spark: SparkSession, data_dir: str, out_dir: str | None =
     lists = persist_lists(spark, recommendation_lists(search, k, n), out_dir)
     check_lists(lists, search.queries)
     sinks.write_submission(sinks.submission_text(lists, team, contact), os.path.join(out_dir, "submission"))
+    search.release()
     return cont.explode_lists(lists)
 
 
@@ -74,6 +75,7 @@ def continue_playlists_exact(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or scratch_path(spark, "continuation-exact")
     search = Search(spark, data_dir)
     lists = persist_lists(spark, recommendation_lists(search, k, n, exact=True), out_dir)
+    search.release()
     return cont.explode_lists(lists)
 
 
@@ -170,8 +172,9 @@ def write_recommendations(spark: SparkSession, data_dir: str, path: str | None =
                           k: int = sim.DEFAULT_K, n: int = cont.DEFAULT_LIST_LENGTH) -> DataFrame:
     """(pid, tracks) written to ``path`` as Parquet or CSV and read back."""
     path = path or scratch_path(spark, f"recommendations-{fmt}")
-    lists = recommendation_lists(Search(spark, data_dir), k, n)
-    sinks.write_array_table(lists, path, "tracks", fmt)
+    search = Search(spark, data_dir)
+    sinks.write_array_table(recommendation_lists(search, k, n), path, "tracks", fmt)
+    search.release()
     return sinks.read_array_table(spark, path, schemas.RECOMMENDATIONS, "tracks", fmt)
 
 

@@ -45,6 +45,7 @@ def find_neighbor_playlists(spark: SparkSession, data_dir: str, out_dir: str | N
     table = sim.neighbor_lists(s.neighbors(k), s.queries)
     path = os.path.join(out_dir, "neighbors")
     sinks.write_array_table(table, path, "recpl")
+    s.release()
     return sinks.read_array_table(spark, path, schemas.NEIGHBOR_TABLE, "recpl")
 
 
@@ -55,6 +56,7 @@ def neighbor_table_io(spark: SparkSession, data_dir: str, path: str | None = Non
     s = Search(spark, data_dir)
     table = sim.neighbor_lists(s.neighbors(k), s.queries)
     sinks.write_array_table(table, path, "recpl", fmt)
+    s.release()
     return sinks.read_array_table(spark, path, schemas.NEIGHBOR_TABLE, "recpl", fmt)
 
 
