@@ -128,3 +128,17 @@ def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     names = (ent.flatten_playlists(corpus).select(F.col("track_uri").alias("term"), "track_name", "artist_name")
              .distinct())
     return vocab.join(names, "term").select("tid", "term", "track_name", "artist_name")
+
+
+def fit_artist_vocabulary(spark: SparkSession, data_dir: str, min_df: int = voc.DEFAULT_MIN_DF,
+                          size: int = voc.DEFAULT_SIZE) -> DataFrame:
+    """(term, tid, tf, df) over corpus artist URIs: the vocabulary of the artist search."""
+    return track_vocabulary(load_corpus(spark, data_dir), min_df, size, field="artist_uri")
+
+
+def fit_title_vocabulary(spark: SparkSession, data_dir: str, min_df: int = voc.DEFAULT_MIN_DF,
+                         size: int = voc.DEFAULT_SIZE) -> DataFrame:
+    """(term, tid, tf, df) over canonical title words of corpus playlists (empty tokens
+    dropped), the vocabulary of a title-only search."""
+    corpus = load_corpus(spark, data_dir)
+    return voc.fit_vocabulary(voc.bag_terms(bags(corpus, tracks=False, artists=False)), min_df, size)
