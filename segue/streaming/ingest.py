@@ -23,27 +23,38 @@ from segue.sources import schemas, slices
 from segue.streaming.delivery import join_path, read_delivery_stream, table_exists
 
 STORED = [f.name for f in schemas.INGESTED.fields] + ["content_key"]
+KEY_BUCKETS = 64
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by=("batch_id",)) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
 
 
-def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Process one micro-batch of (file, line_no, text) rows."""
+def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out_dir: str,
+                 key_buckets: int = KEY_BUCKETS) -> None:
+    """Process one micro-batch of (file, line_no, text) rows.
+
+    The playlist table is partitioned by a bucket of the content key (then batch id),
+    so the repeat check reads only the buckets this batch's playlists fall in.
+    """
     table = join_path(out_dir, "playlists")
     classified = slices.classify_lines(lines).persist()
-    decoded = slices.first_copies(slices.decode_valid(classified)).select(*STORED)
+    decoded = (slices.first_copies(slices.decode_valid(classified)).select(*STORED)
+               .withColumn("key_bucket", F.pmod(F.xxhash64("content_key"), F.lit(key_buckets)).cast("int"))
+               .persist())
     if table_exists(spark, table):
-        earlier = (spark.read.parquet(table).where(F.col("batch_id") != batch_id)
+        touched = [r[0] for r in decoded.select("key_bucket").distinct().collect()]
+        earlier = (spark.read.parquet(table)
+                   .where(F.col("key_bucket").isin(touched) & (F.col("batch_id") != batch_id))
                    .select("content_key", F.col("file").alias("_f"), F.col("line_no").alias("_l")))
         beaten = decoded.join(earlier, "content_key").where(
             (F.col("_f") < F.col("file")) | ((F.col("_f") == F.col("file")) & (F.col("_l") < F.col("line_no"))))
         decoded = decoded.join(beaten.select("content_key").distinct(), "content_key", "left_anti")
-    _write_batch_partition(decoded, table, batch_id)
+    _write_batch_partition(decoded, table, batch_id, ("key_bucket", "batch_id"))
     _write_batch_partition(slices.quarantine(classified), join_path(out_dir, "quarantine"), batch_id)
     classified.unpersist()
+    decoded.unpersist()
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
