@@ -51,9 +51,7 @@ def lookup_playlists(corpus: DataFrame, pids) -> DataFrame:
 def sample_playlists(corpus: DataFrame, fraction: float = 0.01, seed: int = 1) -> DataFrame:
     """Seeded Bernoulli sample by a hash of (seed, pid): independent of partitioning,
     so the same seed on the same corpus always keeps the same playlists."""
-    scale = 1 << 30
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("pid")), F.lit(scale))
-    return corpus.where(u < F.lit(int(round(fraction * scale))))
+    return sample_rows(corpus, "pid", fraction, seed)
 
 
 def fill_missing_names(df: DataFrame) -> DataFrame:
@@ -64,3 +62,13 @@ def fill_missing_names(df: DataFrame) -> DataFrame:
 def project_track_fields(df: DataFrame, *fields: str) -> DataFrame:
     """pid plus one parallel array per track field (track_uri -> track_uris ...)."""
     return df.select("pid", *[F.col("tracks")[f].alias(f + "s") for f in fields])
+
+
+def sample_rows(df: DataFrame, key: str | None = None, fraction: float = 0.01, seed: int = 1) -> DataFrame:
+    """Seeded sample without replacement.  With a key the choice is a hash of
+    (seed, key), so it does not depend on partitioning; without one, Spark's sample."""
+    if key is None:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    scale = 1 << 30
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(scale))
+    return df.where(u < F.lit(int(round(fraction * scale))))

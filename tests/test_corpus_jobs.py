@@ -41,3 +41,13 @@ def test_flagship_writes_table_and_submission(spark, sf001, tmp_path):
     pids = [int(line.split(", ")[0]) for line in lines[3:] if line]
     assert pids == sorted(pids) and len(pids) == recs.select("pid").distinct().count()
     assert all(len(line.split(", ")) == 501 for line in lines[3:] if line)
+
+
+def test_sample_rows_without_key_is_a_subset(spark):
+    from segue.operators.entries import sample_rows
+    df = spark.range(2000).withColumnRenamed("id", "pid")
+    part = sample_rows(df, None, 0.1, 3)
+    rows = {r.pid for r in part.collect()}
+    assert rows <= set(range(2000)) and abs(len(rows) - 200) <= 4 * (2000 * 0.1 * 0.9) ** 0.5
+    keyed = {r.pid for r in sample_rows(df, "pid", 0.1, 3).collect()}
+    assert keyed == {r.pid for r in sample_rows(df.repartition(7), "pid", 0.1, 3).collect()}
