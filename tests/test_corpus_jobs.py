@@ -51,3 +51,10 @@ def test_sample_rows_without_key_is_a_subset(spark):
     assert rows <= set(range(2000)) and abs(len(rows) - 200) <= 4 * (2000 * 0.1 * 0.9) ** 0.5
     keyed = {r.pid for r in sample_rows(df, "pid", 0.1, 3).collect()}
     assert keyed == {r.pid for r in sample_rows(df.repartition(7), "pid", 0.1, 3).collect()}
+
+
+def test_command_line_job_listing():
+    from segue.__main__ import jobs
+    found = jobs()
+    assert {"continue_playlists", "track_popularity", "ingest_playlist_slices", "holdout_recall"} <= set(found)
+    assert "recommendation_lists" not in found and "challenge_checks" not in found
