@@ -22,13 +22,6 @@ def flatten_playlists(corpus: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
                            *[F.col("t")[f].alias(f) for f in TRACK_FIELDS])
 
 
-def entry_uris(corpus: DataFrame, field: str = "track_uri", alias: str | None = None) -> DataFrame:
-    """(pid, uri) per entry with blank URIs skipped, repeats kept."""
-    alias = alias or field
-    return (corpus.select("pid", F.explode(F.col("tracks")[field]).alias(alias))
-            .where(~is_blank(alias)))
-
-
 def entity_catalog(corpus: DataFrame) -> DataFrame:
     """Distinct (uri, name) records for tracks and artists, names as stored."""
     flat = corpus.select(F.explode("tracks").alias("t")).select("t.*")

@@ -47,12 +47,6 @@ def _buckets(signed: DataFrame, key: str) -> DataFrame:
     return signed.select(F.col("pid").alias(key), F.posexplode("signature").alias("table", "hash"))
 
 
-def bucket_pairs(queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Distinct (pid, recpid) pairs sharing a min-hash value in some table."""
-    return (_buckets(queries, "pid").join(_buckets(corpus, "recpid"), ["table", "hash"])
-            .select("pid", "recpid").distinct())
-
-
 def _attach_distance(pairs: DataFrame, queries: DataFrame, corpus: DataFrame) -> DataFrame:
     q = queries.select("pid", F.col("items").alias("_qa"), F.col("n_items").alias("_qn"))
     c = corpus.select(F.col("pid").alias("recpid"), F.col("items").alias("_ca"),
@@ -152,18 +146,6 @@ def batch_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFA
     return rank_neighbors(top1.select("pid", "recpid", "distance").unionByName(scored2), k)
 
 
-def shared_counts(query_sets: DataFrame, corpus_sets: DataFrame) -> DataFrame:
-    """(pid, recpid, shared) for every pair sharing at least one index (inverted index)."""
-    q = query_sets.select("pid", F.explode("items").alias("item"))
-    c = corpus_sets.select(F.col("pid").alias("recpid"), F.explode("items").alias("item"))
-    return q.join(c, "item").groupBy("pid", "recpid").agg(F.count(F.lit(1)).alias("shared"))
-
-
-def _score_pairs(pairs: DataFrame, query_sets: DataFrame, corpus_sets: DataFrame) -> DataFrame:
-    return _attach_distance(pairs, query_sets.select("pid", "items", "n_items"),
-                            corpus_sets.select("pid", "items", "n_items"))
-
-
 def exact_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,
                     exclude_self: bool = False, hot_min: int = HOT_MIN_PLAYLISTS,
                     hot_share: float = HOT_SHARE) -> DataFrame:

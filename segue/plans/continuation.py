@@ -154,7 +154,10 @@ def short_lists(spark: SparkSession, data_dir: str, n: int = cont.DEFAULT_LIST_L
 
 def validate_recommendations(spark: SparkSession, data_dir: str, n: int = cont.DEFAULT_LIST_LENGTH,
                              k: int = sim.DEFAULT_K) -> DataFrame:
-    """Per-query audit of the final lists (length, repeats, blanks, unknown tracks, leaks)."""
+    """Per-query audit of the final lists (length, repeats, blanks, unknown tracks, leaks).
+
+    ``segue.operators.audit.verdict`` turns the result into the overall verdict.
+    """
     search = Search(spark, data_dir)
     known = search.corpus.select(F.explode(F.col("tracks.track_uri")).alias("track_uri")).distinct()
     return audit.validate_lists(recommendation_lists(search, k, n), search.queries, search.seeds(), known, n)
