@@ -150,8 +150,10 @@ def neighbor_yield(spark: SparkSession, data_dir: str, n: int = 5, k: int = sim.
     bag = corpus.select("pid", non_blank_field("tracks", "track_uri").alias("features"))
     corpus_sets = sim.item_sets(voc.count_vectorize(bag, vocab), 1).persist()
     seeds = seed_subset(corpus, vocab, n)
-    seed_bags = seeds.groupBy("pid", "strategy").agg(F.collect_list("track_uri").alias("features"))
-    out = None
+    seed_bags = seeds.groupBy("pid", "strategy").agg(F.collect_list("track_uri").alias("features")).persist()
+    rows = []
+    # Six independent searches; each reduces to one summary row, so they run as separate
+    # jobs instead of one plan holding all six searches.
     for strategy in STRATEGIES:
         qbag = seed_bags.where(F.col("strategy") == strategy).select("pid", "features")
         qsets = sim.item_sets(voc.count_vectorize(qbag, vocab), 1)
@@ -159,12 +161,16 @@ def neighbor_yield(spark: SparkSession, data_dir: str, n: int = 5, k: int = sim.
             found = sim.batch_neighbors(qsets, corpus_sets, k, hash_parameters(tables, seed), exclude_self=True)
             per_query = (qbag.select("pid").join(found.groupBy("pid").agg(F.count(F.lit(1)).alias("_n")), "pid", "left")
                          .join(qsets.select("pid", F.lit(1).alias("_s")), "pid", "left"))
-            row = per_query.agg(
+            summary = per_query.agg(
                 F.count(F.lit(1)).cast("long").alias("queries"),
                 F.count("_s").cast("long").alias("searched"),
                 F.avg(F.coalesce("_n", F.lit(0)).cast("double")).alias("mean_neighbors"),
                 F.count_if(F.col("_n").isNull()).cast("long").alias("no_neighbors"),
-                F.count_if(F.col("_n") == k).cast("long").alias("full_lists"),
-            ).select(F.lit(tables).alias("tables"), F.lit(strategy).alias("strategy"), "*")
-            out = row if out is None else out.unionByName(row)
+                F.count_if(F.col("_n") == k).cast("long").alias("full_lists")).first()
+            rows.append((tables, strategy, *summary))
+    seed_bags.unpersist()
+    corpus_sets.unpersist()
+    out = corpus.sparkSession.createDataFrame(
+        rows, "tables int, strategy string, queries long, searched long, mean_neighbors double, "
+              "no_neighbors long, full_lists long")
     return out
