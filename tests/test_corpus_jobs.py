@@ -58,3 +58,20 @@ def test_command_line_job_listing():
     found = jobs()
     assert {"continue_playlists", "track_popularity", "ingest_playlist_slices", "holdout_recall"} <= set(found)
     assert "recommendation_lists" not in found and "challenge_checks" not in found
+
+
+def test_neighbor_yield_rows_are_consistent(spark, sf0001):
+    from segue.plans.search import neighbor_yield
+    rows = neighbor_yield(spark, sf0001).collect()
+    assert sorted((r.tables, r.strategy) for r in rows) == sorted(
+        (t, s) for t in (5, 10) for s in ("random", "popular", "first"))
+    queries = {r.queries for r in rows}
+    assert len(queries) == 1
+    for r in rows:
+        assert r.searched <= r.queries and r.no_neighbors + r.full_lists <= r.queries
+        assert 0 <= r.mean_neighbors <= 100
+    by = {(r.tables, r.strategy): r.mean_neighbors for r in rows}
+    # More tables can only add candidates: every 5-table hash pair is also a 10-table pair
+    # when the parameters of the first five tables agree, which they do for one seed.
+    for s in ("random", "popular", "first"):
+        assert by[(10, s)] >= by[(5, s)]
