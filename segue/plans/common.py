@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segue.functions.minhash import DEFAULT_SEED, DEFAULT_TABLES, hash_parameters
 from segue.operators import continuation as cont

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from segue.functions.lists import project_track_field, truncate_list
 from segue.operators import audit
 from segue.operators.continuation import neighbor_tracks
