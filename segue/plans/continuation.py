@@ -50,8 +50,12 @@ def persist_lists(spark: SparkSession, lists: DataFrame, out_dir: str) -> DataFr
 
 def check_lists(lists: DataFrame, queries: DataFrame) -> None:
     """Fail the job if a query was lost or a seed leaked into its list."""
-    lost = queries.select("pid").join(lists.where(F.size("tracks") > 0), "pid", "left_anti").count()
-    leaks = (cont.explode_lists(lists).join(cont.seed_tracks(queries), ["pid", "track_uri"]).count())
+    lost = queries.select("pid").join(lists.where(F.size("tracks") > 0), "pid", "left_anti")
+    leaked = cont.explode_lists(lists).join(cont.seed_tracks(queries), ["pid", "track_uri"])
+    both = (lost.select(F.lit("lost").alias("check")).unionByName(leaked.select(F.lit("leaks").alias("check")))
+            .groupBy("check").count().collect())
+    counts = {r["check"]: r["count"] for r in both}
+    lost, leaks = counts.get("lost", 0), counts.get("leaks", 0)
     if lost or leaks:
         raise RuntimeError(f"continuation check failed: {lost} queries lost, {leaks} seeds leaked")
 

@@ -41,3 +41,19 @@ def test_validation_verdict(spark):
     ok = spark.createDataFrame([(1, True), (2, True)], "pid long, ok boolean")
     assert audit.verdict(ok)
     assert not audit.verdict(ok.union(spark.createDataFrame([(3, False)], "pid long, ok boolean")))
+
+
+def test_list_check_fails_on_lost_queries_and_leaked_seeds(spark):
+    import pytest
+    from segue.plans.continuation import check_lists
+    from segue.sources import schemas
+    from tests.builders import queries_df, query
+    queries = queries_df(spark, [query(1, ["a"]), query(2, ["b"])])
+    good = spark.createDataFrame([(1, ["x", "y"]), (2, ["z"])], schemas.RECOMMENDATIONS)
+    check_lists(good, queries)
+    leaked = spark.createDataFrame([(1, ["x", "a"]), (2, ["z"])], schemas.RECOMMENDATIONS)
+    with pytest.raises(RuntimeError, match="1 seeds leaked"):
+        check_lists(leaked, queries)
+    lost = spark.createDataFrame([(1, ["x"]), (2, [])], schemas.RECOMMENDATIONS)
+    with pytest.raises(RuntimeError, match="1 queries lost"):
+        check_lists(lost, queries)
