@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.llm import language, simhash
+from segue.llm import benchmarks, language, pieces, simhash
 from segue.llm.tables import read
 
 
@@ -29,3 +29,15 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, radius=2)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, one row for each document and item."""
+    found = benchmarks.find_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "matched", "start")
+
+
+def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled piece encodings of every document, with inclusion scores."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.sample_encodings(docs, k=2, model=pieces.model_bytes()).drop("text")
