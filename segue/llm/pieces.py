@@ -14,9 +14,8 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -31,10 +30,15 @@ SPACE = "▁"
 #: parts are independent, as pieces have a space only in front and don't mix letters with signs.
 WORDS = re.compile(r" ?[^\W\d_]+| ?(?:[^\w \n]|[\d_])+|[ \n]")
 #: Words whose lattices a task keeps, and characters that it encodes at once.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 300_000
 CHUNK_CHARS = 1 << 20
 #: Positions at which a path's alternatives are told apart at once.
 AHEAD = 32
+#: Pieces are looked up by a hash of their signs in a table of 2 ** TABLE_BITS slots.
+HASH_BASE = 0x9E3779B97F4A7C15
+TABLE_BITS = 20
+EDGE_FIELDS = {"first": np.int32, "end": np.int32, "piece": np.int32,
+               "log_p": np.float32, "log_rest": np.float32, "upto": np.float32}
 SAMPLES = "samples array<struct<ids:array<int>,log_prob:double,perturbed:double,inclusion:double>>"
 
 
@@ -77,18 +81,47 @@ class Lattices:
         self.scores = scores
         self.rare = float(scores[[i for i in usable if scores[i] > -1e6]].min())
         self.bytes = sp.piece_to_id("<0x00>")
-        self.match = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        # Each beginning of a piece, by its hash, with the piece's id if it is a whole one, else -1.
+        begins: dict[int, int] = {}
         for i in usable:
-            piece = sp.id_to_piece(i)
+            piece, code = sp.id_to_piece(i), 0
             if piece.lstrip(SPACE) or piece == SPACE:
-                self.match.add_word(piece, i * 64 + len(piece))
-        self.match.make_automaton()
+                for sign in piece:
+                    code = (code * HASH_BASE + ord(sign) + 1) % 2 ** 64
+                    begins.setdefault(code, -1)
+                begins[code] = i
+        self.codes, self.found = np.zeros(1 << TABLE_BITS, np.uint64), np.full(1 << TABLE_BITS, -1, np.int32)
+        for code, i in begins.items():
+            slot = code * HASH_BASE % 2 ** 64 >> 64 - TABLE_BITS
+            while self.codes[slot]:
+                slot = (slot + 1) % (1 << TABLE_BITS)
+            self.codes[slot], self.found[slot] = code, i
         self.clear()
 
     def clear(self) -> None:
         self.nodes: dict[str, int] = {}
-        self.first = self.end = self.piece = np.empty(0, np.int64)
-        self.log_p = self.log_rest = self.upto = np.empty(0)
+        self.edges = 0
+        for name, kind in EDGE_FIELDS.items():
+            setattr(self, name, np.empty(1 << 16, kind))
+
+    def _matches(self, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece in the text, as start, length and id: walk on from all starts at once."""
+        start, code, size, out = np.arange(len(signs)), np.zeros(len(signs), np.uint64), 0, []
+        while len(start):
+            code = code * np.uint64(HASH_BASE) + signs[start + size] + np.uint64(1)
+            size += 1
+            slot = (code * np.uint64(HASH_BASE) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+            held = self.codes[slot]
+            while (other := (held != code) & (held > 0)).any():
+                slot[other] = (slot[other] + 1) % (1 << TABLE_BITS)
+                held = self.codes[slot]
+            known = held == code
+            start, code, piece = start[known], code[known], self.found[slot[known]]
+            whole = piece >= 0
+            out.append((start[whole], np.full(whole.sum(), size), piece[whole]))
+            inside = start + size < len(signs)
+            start, code = start[inside], code[inside]
+        return tuple(np.concatenate(x) for x in zip(*out))
 
     def starts(self, words: list[str]) -> np.ndarray:
         """The first node of each word's lattice."""
@@ -108,9 +141,7 @@ class Lattices:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths + 1) - 1
         left = np.repeat(ends, lengths + 1) - np.arange(len(text))  # characters up to the word's end
-        found = np.fromiter(chain.from_iterable(self.match.iter(text)), np.int64).reshape(-1, 2)
-        size, piece = found[:, 1] % 64, found[:, 1] // 64
-        start = found[:, 0] + 1 - size
+        start, size, piece = self._matches(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64))
         single = left > 0
         single[start[size == 1]] = False
         alone = np.flatnonzero(single)  # characters without a piece are spelt in bytes
@@ -118,7 +149,7 @@ class Lattices:
         width = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
         start, size = np.concatenate([start, alone]), np.concatenate([size, np.ones(len(alone), np.int64)])
         piece = np.concatenate([piece, np.where(codes < 128, self.bytes + codes, self.size + codes)])
-        score = np.concatenate([self.scores[piece[:len(found)]], self.rare * width])
+        score = np.concatenate([self.scores[piece[:len(piece) - len(alone)]], self.rare * width])
         order = np.argsort(start, kind="stable")
         level = left[start[order]]
         if len(level) and level.max() < 1 << 16:
@@ -144,12 +175,16 @@ class Lattices:
         only = np.repeat(counts == 1, counts)
         with np.errstate(divide="ignore"):
             log_rest = np.where(only, -np.inf, np.log(np.maximum(-np.expm1(log_p), 1e-300)))
-        base = len(self.piece)
+        base = self.edges
+        self.edges += len(start)
+        if self.edges > len(self.piece):
+            for name in EDGE_FIELDS:
+                setattr(self, name, np.resize(getattr(self, name), max(self.edges, 2 * len(self.piece))))
         log_p[only] = 0.0
         end = node[start + size]
         for name, more in (("first", np.repeat(opens, counts) + base), ("end", np.where(end < 0, -1, end + base)),
                            ("piece", piece), ("log_p", log_p), ("log_rest", log_rest), ("upto", upto)):
-            setattr(self, name, np.concatenate([getattr(self, name), more]))
+            getattr(self, name)[base:self.edges] = more
         self.nodes.update(zip(words, (node[ends - lengths] + base).tolist()))
 
     def draw(self, starts: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +192,7 @@ class Lattices:
         steps, word, node = [], np.arange(len(starts)), starts
         counts = np.zeros(len(starts) + 1, np.int64)
         while len(word):
-            u, edge = _uniform(state[word], len(steps)), node
+            u, edge = _uniform(state[word], len(steps)).astype(np.float32), node
             while (later := self.upto[edge] < u).any():
                 edge = edge + later
             steps.append((word, edge))
@@ -197,7 +232,7 @@ def _search(lat: Lattices, layers: list, words: slice, seed: int, k: int) -> lis
     found, heap = [], []
 
     def put(edges: np.ndarray, value: float) -> None:
-        found.append((edges, float(lat.log_p[edges].sum()), value))
+        found.append((edges, float(lat.log_p[edges].sum(dtype=np.float64)), value))
 
     def split(number: int, at: int, log_start: float, top: float, u: np.ndarray, reached: bool) -> None:
         """Queue the paths that leave a found path at position ``at`` or later.
@@ -207,7 +242,7 @@ def _search(lat: Lattices, layers: list, words: slice, seed: int, k: int) -> lis
         """
         edges, total, _ = found[number]
         part = edges[at:at + AHEAD]
-        before = log_start + np.concatenate([[0.0], np.cumsum(lat.log_p[part])])
+        before = log_start + np.concatenate([[0.0], np.cumsum(lat.log_p[part], dtype=np.float64)])
         mass = before[:-1] + lat.log_rest[part]
         if at + len(part) < len(edges):
             others = np.log(max(-np.expm1(min(total - before[-1], 0.0)), 1e-300))
@@ -244,7 +279,7 @@ def _search(lat: Lattices, layers: list, words: slice, seed: int, k: int) -> lis
         while lat.upto[last] < 2:
             last += 1
         others = [e for e in range(node, last + 1) if e not in taken]
-        p = np.exp(lat.log_p[others])
+        p = np.exp(lat.log_p[others], dtype=np.float64)
         edge = others[min(int(np.searchsorted(np.cumsum(p), u[0] * p.sum())), len(others) - 1)]
         rest = float(p.sum() - np.exp(lat.log_p[edge]))
         if len(others) > 1:
@@ -290,6 +325,12 @@ def segmentations(lat: Lattices, texts: list[str | None], seeds: list[int], k: i
     return out
 
 
+@lru_cache(maxsize=1)
+def lattices(model: bytes) -> Lattices:
+    """The lattices of this process: words met in one task are known in the next."""
+    return Lattices(model)
+
+
 def _row_seed(key: object, seed: int) -> int:
     return xxhash.xxh64_intdigest(repr(key), seed)
 
@@ -330,7 +371,7 @@ def sample_encodings(docs: DataFrame, k: int, model: bytes, seed: int = 0, id_co
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lat = Lattices(shared.value)
+        lat = lattices(shared.value)
         for batch in batches:
             texts = batch.column(text).to_pylist()
             for a, b in _chunks(texts):
