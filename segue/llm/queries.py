@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.llm import benchmarks, language, pieces, simhash
+from segue.llm import benchmarks, language, neighbours, personal, pieces, simhash, toxicity, urls, warc
 from segue.llm.tables import read
 
 
@@ -41,3 +41,47 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled piece encodings of every document, with inclusion scores."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.sample_encodings(docs, k=2, model=pieces.model_bytes()).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern matches, and all spans."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal.find_personal(docs, personal.fit_shapes(docs))
+    base = F.filter("spans", lambda s: s["base"])
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.base and s.kind = '{k}')) as long)").alias(f"n_{k}")
+              for k in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(3, 1))
+    model = toxicity.fit(docs.where("not held_out"), read(spark, data_dir, "labels"))
+    scored = toxicity.score_documents(docs, model, threshold=0.7)
+    return scored.select("doc_id", "held_out", "score", F.expr("if(score >= 0.7, 1, 0)").alias("predicted"), "offending")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one, by inner product."""
+    found = neighbours.nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+URL_RULES = [urls.Rule("allow", "com", "/"), urls.Rule("block", "example.com", "/en/"),
+             urls.Rule("allow", "www.example.com", "/en/"), urls.Rule("block", "net", "/es/"), urls.Rule("block", "net", "/fr/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules for hosts and paths and by the page's aliases."""
+    judged = urls.judge(read(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, index them, and read every record back."""
+    folder = warc.new_folder(spark, "warc")
+    members = warc.normalise(warc.write_archives(read(spark, data_dir, "pages"), folder), folder)
+    found = warc.read_records(members, payload=False)
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
