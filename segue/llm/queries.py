@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.llm import benchmarks, language, neighbours, personal, pieces, simhash, toxicity, urls, warc
+from segue.llm import benchmarks, chat, language, neighbours, personal, pieces, simhash, toxicity, urls, warc
 from segue.llm.tables import read
 
 
@@ -85,3 +85,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     members = warc.normalise(warc.write_archives(read(spark, data_dir, "pages"), folder), folder)
     found = warc.read_records(members, payload=False)
     return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format all conversations as training sequences, read them back, and sum up what came out."""
+    ranks = chat.vocabulary()
+    found = chat.read_conversations(chat.build_sequences(conversations, ranks), ranks)
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                        F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+                        F.length("formatted").cast("long").alias("formatted_chars"))
