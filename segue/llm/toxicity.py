@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segue.llm.tables import stored
+
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 #: Most labelled documents that the model is fitted on.
@@ -69,39 +71,60 @@ class SentenceModel:
         return float(-np.expm1(-total))
 
 
-def _train(texts: list[str], labels: np.ndarray) -> SentenceModel:
+def _bags(text: str) -> list[set[str]]:
+    """The features of each sentence that has a word."""
+    words = (set(WORD.findall(s)) for s in SENTENCE_END.split(text.lower()))
+    return [{f for w in some for f in features(w)} for some in words if some]
+
+
+def _telling(sample: DataFrame, rate: float) -> list[str]:
+    """Features that are in clearly more toxic documents than chance would have it.
+
+    Counted on the executors.  Those within two standard errors of the usual share tell
+    nothing, and leaving them out keeps the model small.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, toxic = Counter(), Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64()),
+                                               pa.array([toxic[f] for f in seen], pa.int64())], ["feature", "n", "toxic"])
+
+        for batch in batches:
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                every = set().union(*_bags(text))
+                seen.update(every)
+                toxic.update(every if label else ())
+                if len(seen) > 300_000:
+                    yield rows()
+                    seen.clear(), toxic.clear()
+        yield rows()
+
+    counts = sample.select("text", "label").mapInArrow(count, "feature string, n long, toxic long")
+    found = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(
+        (F.col("n") >= LEAST_DOCS) & (F.col("toxic") / F.col("n") - rate > 2 * F.sqrt(rate * (1 - rate) / F.col("n"))))
+    return sorted(r["feature"] for r in found.select("feature").collect())
+
+
+def _train(kept: list[str], rows: pa.Table) -> SentenceModel:
     """Maximum likelihood of the document labels under noisy-or, by gradient steps (Adam)."""
-    seen, toxic = Counter(), Counter()
-    bags = []
-    for text, label in zip(texts, labels):
-        bag = [set(f for w in set(WORD.findall(s)) for f in features(w)) for s in SENTENCE_END.split(text.lower())]
-        bags.append([b for b in bag if b])
-        every = set().union(*bag)
-        seen.update(every)
-        if label:
-            toxic.update(every)
-    rate = (labels.sum() + 0.5) / (len(labels) + 1)
-    # Features whose share of toxic documents is within two standard errors of the usual one
-    # tell nothing; leaving them out also keeps the model small.
-    kept = [f for f, n in seen.items() if n >= LEAST_DOCS and toxic[f] / n - rate > 2 * np.sqrt(rate * (1 - rate) / n)]
-    index = {f: i for i, f in enumerate(sorted(kept))}
-    column, sentence, doc, empty = [], [], [], np.zeros(len(texts))
-    for d, bag in enumerate(bags):
-        for b in bag:
-            if ids := [index[f] for f in b if f in index]:
-                column += ids
-                sentence += [len(doc)] * len(ids)
-                doc.append(d)
-            else:
-                empty[d] += 1  # only the bias counts
+    index = {f: i for i, f in enumerate(kept)}
+    labels = rows["label"].to_numpy().astype(np.float64)
+    empty = rows["empty"].to_numpy().astype(np.float64)  # sentences for which only the bias counts
+    column, sentence, doc = [], [], []
+    for d, bags in enumerate(rows["bags"].to_pylist()):
+        for ids in bags:
+            column += ids
+            sentence += [len(doc)] * len(ids)
+            doc.append(d)
     column, sentence, doc = (np.array(x, np.int64) for x in (column, sentence, doc))
     weights, bias = np.zeros(len(index)), -5.0
     first, second = np.zeros(len(index) + 1), np.zeros(len(index) + 1)
     for step in range(1, EPOCHS + 1):
         z = bias + np.bincount(sentence, weights[column], len(doc))
-        total = np.bincount(doc, np.logaddexp(0, z), len(texts)) + empty * np.logaddexp(0, bias)
+        total = np.bincount(doc, np.logaddexp(0, z), len(labels)) + empty * np.logaddexp(0, bias)
         # Slope of the loss by the summed log-odds of a document's sentences.
-        slope = (1 - labels / np.maximum(-np.expm1(-total), 1e-9)) / len(texts)
+        slope = (1 - labels / np.maximum(-np.expm1(-total), 1e-9)) / len(labels)
         by_sentence = slope[doc] / (1 + np.exp(-z))
         grad = np.append(np.bincount(column, by_sentence[sentence], len(index)) + PENALTY * weights / max(1, len(index)) ** 0.5,
                          by_sentence.sum() + (slope * empty).sum() / (1 + np.exp(-bias)))
@@ -122,9 +145,22 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
               .groupBy("id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("id", F.lit("toxicity")), "id").limit(sample_docs))
     # The sample has at most sample_docs short rows, so it is broadcast.
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-            .join(F.broadcast(picked), "id").select("id", "text", "label").toArrow().sort_by("id"))
-    return _train(rows["text"].to_pylist(), np.array(rows["label"].to_pylist(), np.float64))
+    sample = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+                    .join(F.broadcast(picked), "id"), "toxicity-sample")
+    size, toxic = sample.select(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    kept = _telling(sample, (toxic + 0.5) / (size + 1))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = {f: i for i, f in enumerate(kept)}
+        for batch in batches:
+            bags = [[[index[f] for f in bag if f in index] for bag in _bags(t)] for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array([sum(not b for b in x) for x in bags], pa.int32()),
+                 pa.array([[sorted(b) for b in x if b] for x in bags], pa.list_(pa.list_(pa.int32())))], ["id", "label", "empty", "bags"])
+
+    coded = sample.select("id", "text", "label").mapInArrow(
+        encode, T.StructType([sample.schema["id"], *T.StructType.fromDDL("label int, empty int, bags array<array<int>>")]))
+    return _train(kept, coded.toArrow().sort_by("id"))
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
