@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ SPACE = "▁"
 WORDS = re.compile(r" ?[^\W\d_]+| ?(?:[^\w \n]|[\d_])+|[ \n]")
 #: Words whose lattices a task keeps, and characters that it encodes at once.
 KEPT_WORDS = 180_000
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 #: Positions at which a path's alternatives are told apart at once.
 AHEAD = 32
 #: Pieces are looked up by a hash of their signs in a table of 2 ** TABLE_BITS slots.
@@ -179,7 +180,7 @@ class Lattices:
         self.edges += len(start)
         if self.edges > len(self.piece):
             for name in EDGE_FIELDS:
-                setattr(self, name, np.resize(getattr(self, name), max(self.edges, 2 * len(self.piece))))
+                setattr(self, name, np.resize(getattr(self, name), max(self.edges, len(self.piece) * 5 // 4)))
         log_p[only] = 0.0
         end = node[start + size]
         for name, more in (("first", np.repeat(opens, counts) + base), ("end", np.where(end < 0, -1, end + base)),
@@ -335,10 +336,11 @@ def _row_seed(key: object, seed: int) -> int:
     return xxhash.xxh64_intdigest(repr(key), seed)
 
 
-def _chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with about CHUNK_CHARS bytes of text each."""
     start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
+    for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+        size += length or 0
         if size >= CHUNK_CHARS:
             yield start, i + 1
             start, size = i + 1, 0
@@ -373,11 +375,10 @@ def sample_encodings(docs: DataFrame, k: int, model: bytes, seed: int = 0, id_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lat = lattices(shared.value)
         for batch in batches:
-            texts = batch.column(text).to_pylist()
-            for a, b in _chunks(texts):
+            for a, b in _chunks(batch.column(text)):
                 part = batch.slice(a, b - a)
                 seeds = [_row_seed(x, seed) for x in part.column(key).to_pylist()]
-                found = _arrow(segmentations(lat, texts[a:b], seeds, k))
+                found = _arrow(segmentations(lat, part.column(text).to_pylist(), seeds, k))
                 yield pa.RecordBatch.from_arrays([*part.columns, found], [*rest, "samples"])
 
     kept = docs.select(*(F.col(f"`{c}`") for c in rest))
