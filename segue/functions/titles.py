@@ -39,7 +39,7 @@ WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 # Spaced-out letters: first every " x y " becomes "xy", then a final "x y z" becomes "xyz".
 SPACED_PAIR = r" (\w) (\w) "
-SPACED_TAIL = r"(\w) (\w) (\w)$"
+SPACED_TAIL = r"(\w) (\w) (\w)\z"
 
 
 def _col(c) -> Column:

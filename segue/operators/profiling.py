@@ -43,13 +43,12 @@ def histogram(df: DataFrame, column: str, buckets: int = 20) -> DataFrame:
     if lo is None:
         return spark.createDataFrame([], schema)
     nb = 1 if lo == hi else buckets
-    width = (hi - lo) / nb
     if lo == hi:
         idx = F.lit(0)
     else:
-        idx = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(nb - 1)).cast("int")
+        idx = F.least(F.floor((F.col("v") - F.lit(lo)) * F.lit(nb) / F.lit(hi - lo)), F.lit(nb - 1)).cast("int")
     counts = dict(tuple(r) for r in vals.groupBy(idx.alias("b")).count().collect())
-    rows = [(i, lo + i * width, hi if i == nb - 1 else lo + (i + 1) * width, int(counts.get(i, 0)))
+    rows = [(i, lo + i * (hi - lo) / nb, hi if i == nb - 1 else lo + (i + 1) * (hi - lo) / nb, int(counts.get(i, 0)))
             for i in range(nb)]
     return spark.createDataFrame(rows, schema)
 

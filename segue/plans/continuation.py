@@ -49,8 +49,8 @@ def persist_lists(spark: SparkSession, lists: DataFrame, out_dir: str) -> DataFr
 
 
 def check_lists(lists: DataFrame, queries: DataFrame) -> None:
-    """Fail the job if a query was lost or a seed leaked into its list."""
-    lost = queries.select("pid").join(lists.where(F.size("tracks") > 0), "pid", "left_anti")
+    """Fail the job if a query has no row or a seed leaked into its list; a list may be empty."""
+    lost = queries.select("pid").join(lists, "pid", "left_anti")
     leaked = cont.explode_lists(lists).join(cont.seed_tracks(queries), ["pid", "track_uri"])
     both = (lost.select(F.lit("lost").alias("check")).unionByName(leaked.select(F.lit("leaks").alias("check")))
             .groupBy("check").count().collect())
@@ -157,14 +157,20 @@ def short_lists(spark: SparkSession, data_dir: str, n: int = cont.DEFAULT_LIST_L
 
 
 def validate_recommendations(spark: SparkSession, data_dir: str, n: int = cont.DEFAULT_LIST_LENGTH,
-                             k: int = sim.DEFAULT_K) -> DataFrame:
+                             k: int = sim.DEFAULT_K, out_dir: str | None = None) -> DataFrame:
     """Per-query audit of the final lists (length, repeats, blanks, unknown tracks, leaks).
 
-    ``segue.operators.audit.verdict`` turns the result into the overall verdict.
+    The audit is written to ``out_dir`` with the overall verdict (true if all rows are ok) and
+    read back.
     """
     search = Search(spark, data_dir)
     known = search.corpus.select(F.explode(F.col("tracks.track_uri")).alias("track_uri")).distinct()
-    return audit.validate_lists(recommendation_lists(search, k, n), search.queries, search.seeds(), known, n)
+    out_dir = out_dir or scratch_path(spark, "validation")
+    audit.validate_lists(recommendation_lists(search, k, n), search.queries, search.seeds(), known, n) \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    report = spark.read.parquet(os.path.join(out_dir, "report"))
+    spark.range(1).select(F.lit(audit.verdict(report)).alias("verdict")).write.mode("overwrite").parquet(os.path.join(out_dir, "verdict"))
+    return report
 
 
 def seed_hits(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K,

@@ -5,16 +5,23 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segue.operators.snapshots import upsert_counts, upsert_snapshots
 from segue.session import scratch_path
 from segue.sources import schemas, slices, tables
 
 
-def verify_slice_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file checksum status against the manifest (see ``slices.checksum_verdict``)."""
-    return slices.verify_checksums(tables.read_slice_lines(spark, data_dir),
-                                   tables.read_slice_manifest(spark, data_dir))
+def verify_slice_checksums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-file checksum status against the manifest, written to ``out_dir`` with the overall
+    verdict (OK or FAILED) and read back."""
+    out_dir = out_dir or scratch_path(spark, "checksums")
+    slices.verify_checksums(tables.read_slice_lines(spark, data_dir), tables.read_slice_manifest(spark, data_dir)) \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    report = spark.read.parquet(os.path.join(out_dir, "report"))
+    verdict = slices.checksum_verdict(report)
+    spark.range(1).select(F.lit(verdict).alias("verdict")).write.mode("overwrite").parquet(os.path.join(out_dir, "verdict"))
+    return report
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segue.sources import schemas
+from segue.sources.slices import classify_lines
 
 CHALLENGE_DOCUMENT = T.StructType([T.StructField("playlists", T.ArrayType(schemas.CHALLENGE))])
 
@@ -29,14 +30,16 @@ def list_files(spark: SparkSession, folder: str, suffix: str = ".json") -> list[
 
 def read_playlist_slices(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Playlists of slice files (one JSON object per line), the first ``max_files`` in
-    name order.  Adds ``slice``, the file name, as in the corpus table."""
+    name order.  Adds ``slice``, the file name, as in the corpus table.
+    Lines that are no valid playlist are left out."""
     files = list_files(spark, folder)
     if max_files is not None:
         files = files[:max_files]
     if not files:
         raise FileNotFoundError(f"no .json slice files in {folder}")
-    df = spark.read.schema(schemas.PLAYLIST_FIELDS).option("mode", "PERMISSIVE").json(files)
-    return df.withColumn("slice", F.col("_metadata.file_name"))
+    lines = spark.read.text(files).select(F.col("value").alias("text"), F.col("_metadata.file_name").alias("slice"))
+    valid = classify_lines(lines).where(F.col("reason").isNull())
+    return valid.select(F.from_json("text", schemas.PLAYLIST_FIELDS).alias("p"), "slice").select("p.*", "slice")
 
 
 def read_challenge_json(spark: SparkSession, path: str) -> DataFrame:

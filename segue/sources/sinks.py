@@ -42,7 +42,7 @@ def submission_text(lists: DataFrame, team: str, contact: str, track: str = "mai
     """(section, pid, text) of the submission: a team_info header, two empty lines,
     then one line per query: the pid followed by ", uri" for each track in rank order."""
     body = lists.select(F.lit(1).alias("section"), "pid",
-                        F.concat_ws(", ", F.col("pid").cast("string"), F.array_join("tracks", ", ")).alias("text"))
+                        F.concat_ws(", ", F.col("pid").cast("string"), F.col("tracks")).alias("text"))
     header = lists.sparkSession.createDataFrame(
         [(0, 1, f"team_info,{track},{team},{contact}"), (0, 2, ""), (0, 3, "")], "section int, pid bigint, text string")
     return header.unionByName(body)

@@ -45,7 +45,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason``: null for a valid line, else 'not_json', 'missing_pid' or 'bad_type'."""
     v = F.try_parse_json(F.col("text"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit("]")))
-    one_object = (F.startswith(F.schema_of_variant(F.col("_v")), F.lit("OBJECT"))
+    # Text that closes a bracket too many would still parse in a list, but not also in an object.
+    enclosed = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("text"), F.lit("}")))
+    one_object = (F.col("_o").isNotNull() & F.startswith(F.schema_of_variant(F.col("_v")), F.lit("OBJECT"))
                   & (F.size(F.try_variant_get(F.col("_w"), "$", "array<variant>")) == 1))
     pid_t = _type_of(F.col("_v"), "pid")
     tracks_t = _type_of(F.col("_v"), "tracks")
@@ -58,8 +60,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(~F.coalesce(one_object, F.lit(False)), "not_json")
               .when(pid_t.isNull() | (pid_t == "VOID"), "missing_pid")
               .when(~F.coalesce(types_ok, F.lit(False)), "bad_type"))
-    return (lines.withColumn("_v", v).withColumn("_w", wrapped)
-            .withColumn("reason", reason).drop("_v", "_w"))
+    return (lines.withColumn("_v", v).withColumn("_w", wrapped).withColumn("_o", enclosed)
+            .withColumn("reason", reason).drop("_v", "_w", "_o"))
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

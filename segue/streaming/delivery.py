@@ -38,5 +38,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """True when a table has been written to its end at ``path``: the writer leaves a success
+    marker only then."""
+    return table_exists(spark, join_path(path, "_SUCCESS"))
+
+
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)

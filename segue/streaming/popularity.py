@@ -9,9 +9,8 @@ A micro-batch touches only the buckets of the pids it delivers.  For those it me
 old rows and delivered rows (newest snapshot wins, as in the batch upsert), writes the
 new bucket contents to a staging folder named by batch id, and then replaces the
 touched partitions of both tables from the staging copy with dynamic partition
-overwrite.  The merge is a pure function of old rows and batch rows, and re-merging
-rows already merged changes nothing, so a batch replayed after a failure at any step
-leaves the same tables.  Popularity is the sum of the per-bucket counts, which are
+overwrite.  A finished staging copy is used again when a batch is replayed, so a failure
+while partitions are being replaced loses no rows.  Popularity is the sum of the per-bucket counts, which are
 already combined per bucket, so reading it never touches the corpus.
 """
 
@@ -24,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from segue.functions.lists import is_blank
 from segue.operators.snapshots import _ranked_sources, upsert_rows
 from segue.sources import schemas, slices
-from segue.streaming.delivery import join_path, read_delivery_stream, table_exists
+from segue.streaming.delivery import join_path, read_delivery_stream, table_complete
 
 DEFAULT_BUCKETS = 64
 ORDER_COLUMNS = ["_src", "_file", "_line"]
@@ -50,37 +49,51 @@ def _overwrite(df: DataFrame, path: str) -> None:
 
 def initialise(spark: SparkSession, corpus_rows: DataFrame, state_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write the starting merged corpus and its counts unless they exist already."""
-    merged_path = join_path(state_dir, "merged")
-    if table_exists(spark, merged_path):
+    merged_path, counts_path = join_path(state_dir, "merged"), join_path(state_dir, "counts")
+    if table_complete(spark, counts_path):  # written last
         return
     empty = spark.createDataFrame([], schemas.INGESTED)
     merged = upsert_rows(_ranked_sources(corpus_rows, empty)).withColumn("bucket", _bucket(buckets))
     merged.write.mode("overwrite").partitionBy("bucket").parquet(merged_path)
     stored = spark.read.parquet(merged_path)
-    bucket_counts(stored).write.mode("overwrite").partitionBy("bucket").parquet(join_path(state_dir, "counts"))
+    bucket_counts(stored).write.mode("overwrite").partitionBy("bucket").parquet(counts_path)
 
 
 def merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str,
                 buckets: int = DEFAULT_BUCKETS) -> None:
     """Apply one micro-batch of delivered lines to the merged corpus and the counts."""
-    delivered, _, _ = slices.ingest_lines(lines)
+    stage = join_path(state_dir, "staging", f"batch={batch_id}")
+    if not table_complete(spark, stage):
+        if not _stage_batch(spark, lines, stage, state_dir, buckets):
+            return
+    staged = spark.read.parquet(stage)
+    touched = staged.select("bucket").distinct()
+    # A bucket left without tracks still has a row, so that its old counts are replaced.
+    none = touched.select("bucket", F.lit("").alias("track_uri"), F.lit(0).cast("long").alias("occurrences"),
+                          F.lit(0).cast("long").alias("playlists"))
+    _overwrite(staged, join_path(state_dir, "merged"))
+    _overwrite(bucket_counts(staged).unionByName(none), join_path(state_dir, "counts"))
+
+
+def _stage_batch(spark: SparkSession, lines: DataFrame, stage: str, state_dir: str, buckets: int) -> bool:
+    """Write the new contents of the buckets that a batch touches; false if it touches none."""
+    delivered, _, classified = slices.ingest_lines(lines)
     delivered = delivered.withColumn("bucket", _bucket(buckets)).persist()
     touched = [r[0] for r in delivered.select("bucket").distinct().collect()]
     if not touched:
         delivered.unpersist()
-        return
+        classified.unpersist()
+        return False
     merged_path = join_path(state_dir, "merged")
     old = spark.read.parquet(merged_path).where(F.col("bucket").isin(touched))
     fields = [f.name for f in schemas.PLAYLIST_FIELDS.fields]
     new_rows = (delivered.select(*fields, F.col("file").alias("slice"), F.lit(1).alias("_src"),
                                  F.col("file").alias("_file"), F.col("line_no").alias("_line"), "bucket"))
     merged = upsert_rows(old.unionByName(new_rows))
-    stage = join_path(state_dir, "staging", f"batch={batch_id}")
     merged.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    _overwrite(staged, merged_path)
-    _overwrite(bucket_counts(staged), join_path(state_dir, "counts"))
     delivered.unpersist()
+    classified.unpersist()
+    return True
 
 
 def start_popularity_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,

@@ -54,6 +54,33 @@ def test_list_check_fails_on_lost_queries_and_leaked_seeds(spark):
     leaked = spark.createDataFrame([(1, ["x", "a"]), (2, ["z"])], schemas.RECOMMENDATIONS)
     with pytest.raises(RuntimeError, match="1 seeds leaked"):
         check_lists(leaked, queries)
-    lost = spark.createDataFrame([(1, ["x"]), (2, [])], schemas.RECOMMENDATIONS)
+    check_lists(spark.createDataFrame([(1, ["x"]), (2, [])], schemas.RECOMMENDATIONS), queries)
+    lost = spark.createDataFrame([(1, ["x"])], schemas.RECOMMENDATIONS)
     with pytest.raises(RuntimeError, match="1 queries lost"):
         check_lists(lost, queries)
+
+
+def test_histogram_puts_a_bound_into_the_bucket_it_opens(spark):
+    from segue.operators.profiling import histogram
+    rows = histogram(spark.createDataFrame([(0,), (33,), (44,)], "v int"), "v", 20).collect()
+    assert [r.bucket for r in rows if r["count"]] == [0, 15, 19]
+
+
+def test_empty_list_has_no_separator_in_the_submission(spark):
+    from segue.sources import schemas
+    from segue.sources.sinks import submission_text
+    lists = spark.createDataFrame([(7, []), (8, ["a", "b"])], schemas.RECOMMENDATIONS)
+    text = submission_text(lists, "team", "a@example.org").where("section = 1").orderBy("pid").collect()
+    assert [r.text for r in text] == ["7", "8, a, b"]
+
+
+def test_lines_with_a_bracket_too_many_are_no_json(spark, tmp_path):
+    """The lines are corrupted on purpose for this test."""
+    from segue.sources.files import read_playlist_slices
+    from segue.sources.slices import classify_lines
+    lines = ['{"pid":1}]', '{"pid":2}', '{"pid":3},{"pid":4}', '{"pid":']
+    df = spark.createDataFrame([(x,) for x in lines], "text string")
+    assert {r.text: r.reason for r in classify_lines(df).collect()} == {
+        lines[0]: "not_json", lines[1]: None, lines[2]: "not_json", lines[3]: "not_json"}
+    (tmp_path / "slice.0-3.json").write_text("\n".join(lines))
+    assert [r.pid for r in read_playlist_slices(spark, str(tmp_path)).collect()] == [2]
