@@ -31,8 +31,8 @@ SPACE = "▁"
 #: parts are independent, as pieces have a space only in front and don't mix letters with signs.
 WORDS = re.compile(r" ?[^\W\d_]+| ?(?:[^\w \n]|[\d_])+|[ \n]")
 #: Words whose lattices a task keeps, and characters that it encodes at once.
-KEPT_WORDS = 180_000
-CHUNK_CHARS = 1 << 18
+KEPT_WORDS = 60_000
+CHUNK_CHARS = 1 << 17
 #: Positions at which a path's alternatives are told apart at once.
 AHEAD = 32
 #: Pieces are looked up by a hash of their signs in a table of 2 ** TABLE_BITS slots.
