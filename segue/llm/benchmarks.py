@@ -56,7 +56,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     Seeds that a document shares with an item lay the two texts side by side.  There has to be
     a window of WINDOW_WORDS words, or the whole item if it is shorter, in which at least
     SIMILARITY of the words are equal, each at its place.  With that share equal, some seed is
-    always shared, so nothing is missed.  ``matched`` is the most equal words in a window and
+    always shared, so nothing is missed, but for items of five or six words with a replaced word
+    that no seed ignores.  ``matched`` is the most equal words in a window and
     ``start`` the word of the document at which the item begins (negative if only its later
     part is there).  Items of fewer than five words, null texts and null ids are never found.
     Each pair of a document and an item has one row, also if rows are repeated.

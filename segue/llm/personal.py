@@ -43,7 +43,7 @@ def luhn(digits: str) -> bool:
 
 def valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in found.split(".")))
     if kind == "card":
         return 12 <= len(found) - found.count(" ") - found.count("-") <= 19 and luhn(_digits(found))
     return kind == "email" or 9 <= len(_digits(found)) <= 15

@@ -43,16 +43,19 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.sample_encodings(docs, k=2, model=pieces.model_bytes()).drop("text")
 
 
+def _joined(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of the pattern matches, and all spans."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     found = personal.find_personal(docs, personal.fit_shapes(docs))
     base = F.filter("spans", lambda s: s["base"])
-    joined = lambda spans: F.array_join(F.transform(
-        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.expr(f"cast(size(filter(spans, s -> s.base and s.kind = '{k}')) as long)").alias(f"n_{k}")
               for k in personal.KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import product, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.llm.components import connected_components
@@ -60,6 +60,11 @@ def _part_counts(fp: str) -> list:
     return [F.expr(f"bit_count(shiftrightunsigned({fp}, {PART_BITS * i}) & {mask}L)") for i in range(PARTS)]
 
 
+def _cell(counts: Column) -> Column:
+    """One number for the counts of all parts."""
+    return sum((counts[i] * (PART_BITS + 1) ** i for i in range(PARTS)), F.lit(0))
+
+
 def _steps(radius: int) -> list[tuple[int, ...]]:
     """Differences of part counts within the radius; of each one and its opposite, one."""
     span = range(-radius, radius + 1)
@@ -75,14 +80,12 @@ def _tiles(nodes: DataFrame, radius: int) -> DataFrame:
     pairs are skipped.  Each tile gets its own rows (visitor 0) and then those to be
     compared with them (visitor 1).
     """
-    base = PART_BITS + 1
     counted = nodes.select("fp", F.array(*_part_counts("fp")).alias("c"))
-    code = lambda c: sum((c[i] * base ** i for i in range(PARTS)), F.lit(0))
     # One row per cell: at most (PART_BITS + 1) ** PARTS = 83,521 rows, so it can be broadcast.
-    sizes = stored(counted.groupBy(code(F.col("c")).alias("cell")).count().select(
+    sizes = stored(counted.groupBy(_cell(F.col("c")).alias("cell")).count().select(
         "cell", F.ceil(F.col("count") / TILE_ROWS).cast("int").alias("tiles")), "cells")
     part = F.expr("cast(pmod(xxhash64(fp), tiles) as int)")
-    own = (counted.select("fp", "c", code(F.col("c")).alias("cell"))
+    own = (counted.select("fp", "c", _cell(F.col("c")).alias("cell"))
            .join(F.broadcast(sizes), "cell").select("fp", "c", "cell", "tiles", part.alias("part")))
     home = own.select("cell", "part", F.lit(0).alias("visitor"), "fp")
     later = own.where("part + 1 < tiles").select(
@@ -92,7 +95,7 @@ def _tiles(nodes: DataFrame, radius: int) -> DataFrame:
     inside = [(F.col("c")[i] + F.col("d")[i]).between(0, PART_BITS) for i in range(PARTS)]
     for test in inside:
         moved = moved.where(test)
-    near = (moved.select("fp", (code(F.col("c")) + code(F.col("d"))).alias("cell"))
+    near = (moved.select("fp", (_cell(F.col("c")) + _cell(F.col("d"))).alias("cell"))
             .join(F.broadcast(sizes), "cell")
             .select("cell", F.explode(F.expr("sequence(0, tiles - 1)")).alias("part"), F.lit(1).alias("visitor"), "fp"))
     return home.union(later).union(near)

@@ -51,11 +51,11 @@ def _record(page_id: int, url: str | None, payload: bytes | None, refers_to: int
 
 
 def revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html") -> DataFrame:
-    """(id, refers_to) of records whose payload a record with a larger id has too."""
+    """(id, sha1, refers_to) of records whose payload a record with a larger id has too."""
     sums = pages.select(F.col(id_col).alias("id"), F.octet_length(payload_col).alias("size"), F.sha1(F.col(payload_col).cast("binary")).alias("sha1"))
     large = stored(sums.where(F.col("size") >= REVISIT_BYTES), "payload-digests")
     last = large.groupBy("sha1", "size").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return large.join(last, ["sha1", "size"]).where("id < refers_to").select("id", "refers_to").distinct()
+    return large.join(last, ["sha1", "size"]).where("id < refers_to").select("id", "sha1", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> DataFrame:
@@ -66,7 +66,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     refers = revisits(pages, id_col, payload_col)
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(payload_col).cast("binary").alias("payload"))
-    rows = rows.join(refers, "id", "left").select("id", "url", "payload", "refers_to")
+    # Rows with the same id can have different payloads.
+    rows = rows.withColumn("sha1", F.sha1("payload")).join(refers, ["id", "sha1"], "left").select("id", "url", "payload", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _place(folder)
@@ -212,7 +213,11 @@ def _parse(record: bytes, payload: bool) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = header_fields(head)
     body = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")[2]
-    number = lambda name: int(re.sub("[^0-9-]", "", fields[name])) if name in fields else None
+
+    def number(name: str) -> int | None:
+        digits = re.sub("[^0-9-]", "", fields.get(name, ""))
+        return int(digits) if digits else None
+
     out = {"id": number("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
            "refers_to": number("warc-refers-to"), "payload": None}
     if out["record_type"] == "revisit":
