@@ -20,8 +20,8 @@ def is_blank(c) -> Column:
 
 def non_blank_field(tracks, field: str) -> Column:
     """The given field of every entry, in list order, blanks removed (null list -> [])."""
-    values = F.transform(F.coalesce(_col(tracks), F.array()), lambda t: t[field])
-    return F.filter(values, lambda v: ~is_blank(v))
+    # Taken from the whole array at once, the field is the only one that is read.
+    return F.filter(F.coalesce(_col(tracks)[field], F.array()), lambda v: ~is_blank(v))
 
 
 def list_length(tracks) -> Column:

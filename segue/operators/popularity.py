@@ -34,7 +34,7 @@ def artist_popularity(corpus: DataFrame) -> DataFrame:
 
 def track_ngrams(corpus: DataFrame, n: int = 2) -> DataFrame:
     """(pid, i, ngram): consecutive track URIs joined by spaces (null URI as '')."""
-    uris = F.transform(F.coalesce("tracks", F.array()), lambda t: F.coalesce(t["track_uri"], F.lit("")))
+    uris = F.transform(F.coalesce(F.col("tracks")["track_uri"], F.array()), lambda uri: F.coalesce(uri, F.lit("")))
     return corpus.select("pid", F.posexplode(ngrams(uris, n)).alias("i", "ngram")).select(
         "pid", F.col("i").cast("int"), "ngram")
 

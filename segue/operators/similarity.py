@@ -64,153 +64,47 @@ def rank_neighbors(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
             .select("pid", "rank", "recpid", "distance"))
 
 
-HOT_MIN_PLAYLISTS = 1000
-HOT_SHARE = 0.01
+#: The corpus playlists that hold a key are dealt to this many tasks, whether they are few or many.
+SALTS = 8
 
 
-def _distance(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return F.lit(1.0) - shared.cast("double") / (size_a + size_b - shared).cast("double")
+def _meet(queries: DataFrame, corpus: DataFrame, keys: list[str], exclude_self: bool) -> DataFrame:
+    """Join (pid, keys) with (recpid, keys); a key that much of the corpus holds is spread over tasks.
+
+    Rows hold ids and sizes only.  Adaptive execution splits what is still uneven.
+    """
+    asked = queries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = corpus.withColumn("_salt", F.pmod(F.xxhash64("recpid"), F.lit(SALTS)).cast("int"))
+    met = asked.join(dealt, [*keys, "_salt"])
+    return met.where(F.col("pid") != F.col("recpid")) if exclude_self else met
 
 
 def batch_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,
-                    params: list[tuple[int, int]] | None = None, exclude_self: bool = False,
-                    hot_min: int = HOT_MIN_PLAYLISTS, hot_share: float = HOT_SHARE) -> DataFrame:
+                    params: list[tuple[int, int]] | None = None, exclude_self: bool = False) -> DataFrame:
     """Up to k nearest corpus playlists per query among its min-hash candidates.
 
-    Candidates are corpus playlists sharing a (table, hash) bucket with the query.  A
-    bucket holding more than max(hot_min, hot_share * corpus) corpus playlists is hot
-    (there are at most tables / hot_share of them).  Without hot buckets all pairs come
-    from one bucket join.  Otherwise the result stays exact without joining queries to
-    whole hot buckets:
-
-    * pairs sharing a cold bucket come from the bucket join without hot buckets;
-    * pairs sharing a non-hot index come from the inverted index of non-hot indices and
-      are kept when their signatures agree in some table;
-    * the remaining candidates share only hot buckets and only hot indices, so their
-      distance is at least 1 - h / |q| (h = hot indices of the query); they are formed
-      only for queries with fewer than k neighbours so far or whose k-th distance is not
-      below that bound.
+    Candidates are corpus playlists sharing a (table, hash) bucket with the query.  Item
+    lists join only distinct pairs, and each task ranks its own pairs before the last ranking.
     """
     params = params or hash_parameters(DEFAULT_TABLES)
-    qs = with_signatures(query_sets, params)
     cs = corpus_sets if "signature" in corpus_sets.columns else with_signatures(corpus_sets, params)
-    qb, cb = _buckets(qs, "pid"), _buckets(cs, "recpid")
-    limit = max(hot_min, int(hot_share * cs.count()))
-    hot_rows = [tuple(r) for r in cb.groupBy("table", "hash").count().where(F.col("count") > limit)
-                .select("table", "hash").collect()]
-
-    def finish(pairs):
-        if exclude_self:
-            pairs = pairs.where(F.col("pid") != F.col("recpid"))
-        return pairs
-
-    if not hot_rows:
-        pairs = finish(qb.join(cb, ["table", "hash"]).select("pid", "recpid").distinct())
-        return rank_neighbors(_attach_distance(pairs, query_sets, cs), k)
-
-    spark = query_sets.sparkSession
-    hot_b = F.broadcast(spark.createDataFrame(hot_rows, "table int, hash long"))
-    cold_pairs = (qb.join(hot_b, ["table", "hash"], "left_anti")
-                  .join(cb.join(hot_b, ["table", "hash"], "left_anti"), ["table", "hash"])
-                  .select("pid", "recpid"))
-    hot_items = [r[0] for r in cs.select(F.explode("items").alias("item")).groupBy("item").count()
-                 .where(F.col("count") > limit).select("item").collect()]
-    hot = F.array(*[F.lit(i) for i in hot_items]).cast("array<int>")
-    q_cold = qs.select("pid", F.col("signature").alias("_qs"), F.explode(F.array_except("items", hot)).alias("item"))
-    c_cold = cs.select(F.col("pid").alias("recpid"), F.col("signature").alias("_cs"),
-                       F.explode(F.array_except("items", hot)).alias("item"))
-    by_index = (q_cold.join(c_cold, "item")
-                .where(F.exists(F.arrays_zip("_qs", "_cs"), lambda z: z["_qs"] == z["_cs"]))
-                .select("pid", "recpid"))
-    pairs1 = finish(cold_pairs.unionByName(by_index).distinct())
-    top1 = rank_neighbors(_attach_distance(pairs1, query_sets, cs), k)
-
-    found = top1.groupBy("pid").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth"))
-    q_hot_b = qb.join(hot_b, ["table", "hash"], "left_semi")
-    h = F.size(F.array_intersect("items", hot))
-    bound = F.lit(1.0) - h.cast("double") / F.col("n_items").cast("double")
-    need = (qs.join(q_hot_b.select("pid").distinct(), "pid", "left_semi").where(h > 0)
-            .join(found, "pid", "left")
-            .where(F.col("_found").isNull() | (F.col("_found") < k) | (bound <= F.col("_kth")))
-            .select("pid"))
-    c_hot_b = cb.join(hot_b, ["table", "hash"], "left_semi")
-    # Phase-one pairs (a cold bucket can have a hot argmin index) are already scored.
-    pairs2 = finish(q_hot_b.join(need, "pid", "left_semi").join(c_hot_b, ["table", "hash"])
-                    .select("pid", "recpid").distinct().join(pairs1, ["pid", "recpid"], "left_anti"))
-    q_items = qs.select("pid", F.col("items").alias("_qa"), F.col("n_items").alias("_qn"))
-    c_items = cs.select(F.col("pid").alias("recpid"), F.col("items").alias("_ca"), F.col("n_items").alias("_cn"))
-    scored2 = (pairs2.join(q_items, "pid").join(c_items, "recpid")
-               .where(F.size(F.array_intersect(F.array_except("_qa", hot), "_ca")) == 0)
-               .select("pid", "recpid", _distance(F.size(F.array_intersect("_qa", "_ca")),
-                                                  F.col("_qn"), F.col("_cn")).alias("distance")))
-    return rank_neighbors(top1.select("pid", "recpid", "distance").unionByName(scored2), k)
+    queries = _buckets(with_signatures(query_sets, params), "pid")
+    pairs = _meet(queries, _buckets(cs, "recpid"), ["table", "hash"], exclude_self).select("pid", "recpid").distinct()
+    return rank_neighbors(_attach_distance(pairs, query_sets, cs), k)
 
 
 def exact_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,
-                    exclude_self: bool = False, hot_min: int = HOT_MIN_PLAYLISTS,
-                    hot_share: float = HOT_SHARE) -> DataFrame:
+                    exclude_self: bool = False) -> DataFrame:
     """The k corpus playlists with the smallest exact distance (< 1) per query.
 
-    Exact top-k with pruning, so an index held by a large share of the corpus does
-    not pair every query holding it with that whole share:
-
-    1. Indices held by more than max(hot_min, hot_share * corpus) playlists are hot.
-       There are at most (mean set size) / hot_share of them, so they are collected
-       and inlined.  Pairs sharing a non-hot index are formed through the inverted
-       index of the non-hot indices; each exploded row carries its set's hot indices,
-       so the shared count is the number of joined rows plus the hot overlap.
-    2. A pair sharing only hot indices shares at most h of them, h being the query's
-       number of hot indices, so its distance is at least 1 - h / |q|.  Such pairs are
-       formed (through the hot postings) only for queries with fewer than k phase-one
-       neighbours or whose k-th phase-one distance is not below that bound.
-    The union of both phases holds every pair that can be among the first k, so the
-    ranking equals ranking all pairs sharing an index.
+    Both sides meet in an inverted index; the rows of a pair are its shared indices, so
+    counting them gives the distance without the item lists.
     """
-    n_corpus = corpus_sets.count()
-    limit = max(hot_min, int(hot_share * n_corpus))
-    corpus_items = corpus_sets.select(F.col("pid").alias("recpid"), F.explode("items").alias("item"))
-    hot_list = [r[0] for r in corpus_items.groupBy("item").count().where(F.col("count") > limit)
-                .select("item").collect()]
-    hot = F.array(*[F.lit(i) for i in hot_list]).cast("array<int>")
-
-    def split(sets, key):
-        return sets.select(F.col("pid").alias(key), "n_items", "items",
-                           F.array_intersect("items", hot).alias("hot_" + key))
-
-    q = split(query_sets, "pid")
-    c = split(corpus_sets, "recpid")
-    cold_q = q.select("pid", F.col("n_items").alias("_qn"), "hot_pid",
-                      F.explode(F.array_except("items", hot)).alias("item"))
-    cold_c = c.select("recpid", F.col("n_items").alias("_cn"), "hot_recpid",
-                      F.explode(F.array_except("items", hot)).alias("item"))
-    joined = cold_q.join(cold_c, "item")
-    if exclude_self:
-        joined = joined.where(F.col("pid") != F.col("recpid"))
-    pairs1 = joined.groupBy("pid", "recpid").agg(
-        F.count(F.lit(1)).alias("_cold"), F.first("_qn").alias("_qn"), F.first("_cn").alias("_cn"),
-        F.first("hot_pid").alias("_qh"), F.first("hot_recpid").alias("_ch"))
-    shared1 = F.col("_cold") + F.size(F.array_intersect("_qh", "_ch"))
-    scored1 = pairs1.select("pid", "recpid", _distance(shared1, F.col("_qn"), F.col("_cn")).alias("distance"))
-    top1 = rank_neighbors(scored1, k)
-    if not hot_list:
-        return top1
-
-    found = top1.groupBy("pid").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth"))
-    bound = F.lit(1.0) - F.size("hot_pid").cast("double") / F.col("n_items").cast("double")
-    need = (q.where(F.size("hot_pid") > 0).join(found, "pid", "left")
-            .where(F.col("_found").isNull() | (F.col("_found") < k) | (bound <= F.col("_kth"))))
-    hot_q = need.select("pid", F.col("n_items").alias("_qn"), F.col("items").alias("_qa"),
-                        F.explode("hot_pid").alias("item"))
-    hot_c = c.select("recpid", F.col("n_items").alias("_cn"), F.col("items").alias("_ca"),
-                     F.explode("hot_recpid").alias("item"))
-    pairs2 = hot_q.join(hot_c, "item").drop("item").dropDuplicates(["pid", "recpid"])
-    if exclude_self:
-        pairs2 = pairs2.where(F.col("pid") != F.col("recpid"))
-    # Pairs that also share a non-hot index were scored in phase one.
-    only_hot = pairs2.where(F.size(F.array_intersect(F.array_except("_qa", hot), "_ca")) == 0)
-    scored2 = only_hot.select("pid", "recpid", _distance(F.size(F.array_intersect("_qa", "_ca")),
-                                                         F.col("_qn"), F.col("_cn")).alias("distance"))
-    return rank_neighbors(top1.select("pid", "recpid", "distance").unionByName(scored2), k)
+    queries = query_sets.select("pid", F.col("n_items").alias("_qn"), F.explode("items").alias("item"))
+    corpus = corpus_sets.select(F.col("pid").alias("recpid"), F.col("n_items").alias("_cn"), F.explode("items").alias("item"))
+    shared = _meet(queries, corpus, ["item"], exclude_self).groupBy("pid", "recpid", "_qn", "_cn").agg(F.count("*").alias("_n"))
+    distance = F.lit(1.0) - F.col("_n").cast("double") / (F.col("_qn") + F.col("_cn") - F.col("_n")).cast("double")
+    return rank_neighbors(shared.select("pid", "recpid", distance.alias("distance")), k)
 
 
 def neighbor_lists(neighbors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -222,20 +116,27 @@ def neighbor_lists(neighbors: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def _prefix_pairs(sets: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs (idA, idB) sharing an index in their prefixes (rare first)."""
+    """Candidate pairs (idA, idB) of different playlists, each pair once, A the smaller set.
+
+    Indices are ordered from rare to common.  Sets with the wanted similarity share at least
+    ``need`` indices, so the first one they share is near the beginning of both, and enough
+    indices follow it in both; for the smaller set the beginning is shorter.
+    """
     exploded = sets.select("pid", "n_items", F.explode("items").alias("item"))
     freq = exploded.groupBy("item").agg(F.count(F.lit(1)).alias("_df"))
-    ordered = (exploded.join(freq, "item")
-               .withColumn("_pos", F.row_number().over(
-                   Window.partitionBy("pid").orderBy("_df", "item"))))
-    prefix_len = (F.col("n_items") - F.ceil(F.col("n_items") * F.lit(similarity) - F.lit(1e-9)) + 1)
-    prefix = ordered.where(F.col("_pos") <= F.greatest(F.lit(1), prefix_len)).select("pid", "n_items", "item")
-    a = prefix.select(F.col("pid").alias("idA"), F.col("n_items").alias("_na"), "item")
-    b = prefix.select(F.col("pid").alias("idB"), F.col("n_items").alias("_nb"), "item")
-    # Length filter: |B| >= s |A| is necessary for similarity s.
-    joined = a.join(b, "item").where(
-        (F.col("_nb") >= F.col("_na") * F.lit(similarity) - F.lit(1e-9))
-        & (F.col("_na") >= F.col("_nb") * F.lit(similarity) - F.lit(1e-9)))
+    at = F.row_number().over(Window.partitionBy("pid").orderBy("_df", "item"))
+    ordered = exploded.join(freq, "item").withColumn("_at", at)
+
+    def beginning(share: float, suffix: str) -> DataFrame:
+        last = F.col("n_items") - F.ceil(F.col("n_items") * F.lit(share) - F.lit(1e-9)) + 1
+        return ordered.where(F.col("_at") <= last).select(
+            F.col("pid").alias("id" + suffix), F.col("n_items").alias("_n" + suffix), F.col("_at").alias("_at" + suffix), "item")
+
+    need = F.greatest(F.lit(1), F.ceil((F.col("_nA") + F.col("_nB")) * F.lit(similarity / (1 + similarity)) - F.lit(1e-9)))
+    follow = F.least(F.col("_nA") - F.col("_atA"), F.col("_nB") - F.col("_atB"))
+    joined = beginning(2 * similarity / (1 + similarity), "A").join(beginning(similarity, "B"), "item").where(
+        (F.struct("_nA", "idA") < F.struct("_nB", "idB"))
+        & (F.col("_nA") >= F.col("_nB") * F.lit(similarity) - F.lit(1e-9)) & (follow + 1 >= need))
     return joined.select("idA", "idB").distinct()
 
 
@@ -243,18 +144,19 @@ def similarity_join(sets: DataFrame, threshold: float = 0.6, drop_identical: boo
                     params: list[tuple[int, int]] | None = None) -> DataFrame:
     """(idA, idB, distance) for ordered pairs with distance < threshold (self-pairs too).
 
-    With ``params`` only pairs that also share a min-hash value are returned (the
-    approximate join restricted to min-hash candidates).
+    Each pair of different playlists is compared once and returned both ways.  With
+    ``params`` only pairs that also share a min-hash value are returned; the candidates are
+    the same, as a bucket of a common index would pair all playlists that hold it.
     """
     if threshold > 1:
         raise ValueError("threshold above 1 would pair every playlist with every other")
     pairs = _prefix_pairs(sets, 1.0 - threshold)
     cols = ["pid", "items", "n_items"]
     if params is not None:
-        sets = with_signatures(sets, params)
         cols.append("signature")
-    left = sets.select(*[F.col(c).alias(c + "_a") for c in cols])
-    right = sets.select(*[F.col(c).alias(c + "_b") for c in cols])
+    signed = sets if params is None else with_signatures(sets, params)
+    left = signed.select(*[F.col(c).alias(c + "_a") for c in cols])
+    right = signed.select(*[F.col(c).alias(c + "_b") for c in cols])
     scored = (pairs.join(left, pairs.idA == F.col("pid_a")).join(right, pairs.idB == F.col("pid_b"))
               .withColumn("distance", jaccard_distance(F.col("items_a"), F.col("items_b"),
                                                        F.col("n_items_a"), F.col("n_items_b"))))
@@ -264,7 +166,11 @@ def similarity_join(sets: DataFrame, threshold: float = 0.6, drop_identical: boo
     if params is not None:
         keep = keep & F.exists(F.arrays_zip("signature_a", "signature_b"),
                                lambda z: z["signature_a"] == z["signature_b"])
-    return scored.where(keep).select("idA", "idB", "distance")
+    both = F.array(F.struct("idA", "idB"), F.struct(F.col("idB").alias("idA"), F.col("idA").alias("idB")))
+    found = scored.where(keep).select(F.explode(both).alias("p"), "distance").select("p.*", "distance")
+    if drop_identical or threshold <= 0:
+        return found
+    return found.unionByName(sets.select(F.col("pid").alias("idA"), F.col("pid").alias("idB"), F.lit(0.0).alias("distance")))
 
 
 def nearest_neighbors(key: int, sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,

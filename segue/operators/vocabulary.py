@@ -77,12 +77,10 @@ def index_sets(bags: DataFrame, vocab: DataFrame, col: str = "features") -> Data
 def build_dictionary(corpus: DataFrame) -> DataFrame:
     """(kind, uri, id): dense 0-based ids for distinct track, album and artist URIs,
     numbered within each kind in ascending URI order."""
-    flat = corpus.select(F.explode("tracks").alias("t"))
-    parts = []
-    for kind, field in (("track", "track_uri"), ("album", "album_uri"), ("artist", "artist_uri")):
-        parts.append(flat.select(F.lit(kind).alias("kind"), F.col("t")[field].alias("uri"))
-                     .where(~is_blank("uri")))
-    distinct = parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col("tracks")[f"{kind}_uri"].alias("uris"))
+                      for kind in ("track", "album", "artist")))
+    lists = corpus.select(F.explode(kinds).alias("k"))
+    distinct = lists.select("k.kind", F.explode("k.uris").alias("uri")).where(~is_blank("uri")).distinct()
     numbered = global_row_number(distinct, [("kind", True), ("uri", True)], "_n")
     first = numbered.groupBy("kind").agg(F.min("_n").alias("_first"))
     return (numbered.join(F.broadcast(first), "kind")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segue.functions.minhash import DEFAULT_SEED, DEFAULT_TABLES, hash_parameters
 from segue.operators import continuation as cont
@@ -56,8 +57,10 @@ class Search:
         self.min_terms = min_terms
         self.title, self.artists = title, artists
         raw = playlists if playlists is not None else tables.read_playlists(spark, data_dir)
-        # The corpus feeds the vocabularies, the vectors and the votes; keep one copy.
-        self.corpus = latest_snapshots(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        # The corpus feeds the vocabularies, the vectors and the votes; keep one copy of what they need.
+        kept = [c for c in ("pid", "name", "num_edits", "num_followers", "num_tracks") if c in raw.columns]
+        uris = F.arrays_zip("tracks.track_uri", "tracks.artist_uri").alias("tracks")
+        self.corpus = latest_snapshots(raw).select(*kept, uris).persist(StorageLevel.MEMORY_AND_DISK)
         self.queries = queries if queries is not None else load_queries(spark, data_dir)
         self._feature_vocab = None
         self._track_vocab = None

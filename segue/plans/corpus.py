@@ -46,7 +46,8 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = load_corpus(spark, data_dir)
     # posexplode_outer keeps playlists with null or empty lists (pos is null there),
     # so one aggregate gives every figure.
-    flat = corpus.select("pid", F.posexplode_outer("tracks").alias("pos", "t"))
+    flat = corpus.select("pid", F.posexplode_outer(F.arrays_zip(
+        "tracks.track_uri", "tracks.artist_uri", "tracks.album_uri")).alias("pos", "t"))
 
     def uri(field):
         return F.when(~is_blank(F.col("t")[field]), F.col("t")[field])

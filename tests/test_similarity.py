@@ -107,12 +107,11 @@ def test_exact_neighbors_brute_force(spark):
         assert got.get(pid, []) == sorted(near, key=lambda p: (jaccard_distance(sets[pid], corpus[p]), p))[:5]
 
 
-@pytest.mark.parametrize("hot_min", [1, 3, 10_000])
-def test_pruned_exact_neighbors_equal_brute_force(spark, hot_min):
+def test_exact_neighbors_with_common_indices_equal_brute_force(spark):
     rng = random.Random(9)
     rows = []
     for pid in range(80):
-        # Index 0 is held by most playlists, 1 and 2 by many: they become hot.
+        # Index 0 is held by most playlists, 1 and 2 by many: their rows are spread.
         items = {0} if pid % 5 else set()
         items |= {1} if pid % 3 == 0 else set()
         items |= {2} if pid % 4 == 0 else set()
@@ -124,15 +123,14 @@ def test_pruned_exact_neighbors_equal_brute_force(spark, hot_min):
     sets = {p: set(i) for p, i in rows}
     q, c = sim.item_sets(df.where(F.col("pid") < 20)), sim.item_sets(df)
     got = {}
-    for r in sim.exact_neighbors(q, c, k=6, exclude_self=True, hot_min=hot_min, hot_share=0.0).orderBy("pid", "rank").collect():
+    for r in sim.exact_neighbors(q, c, k=6, exclude_self=True).orderBy("pid", "rank").collect():
         got.setdefault(r.pid, []).append((r.recpid, round(r.distance, 9)))
     for pid in range(20):
         near = [(p, round(jaccard_distance(sets[pid], s), 9)) for p, s in sets.items() if p != pid and sets[pid] & s]
         assert got.get(pid, []) == sorted(near, key=lambda x: (x[1], x[0]))[:6]
 
 
-@pytest.mark.parametrize("hot_min", [2, 6, 10_000])
-def test_batch_neighbors_with_hot_buckets_equal_brute_force(spark, hot_min):
+def test_batch_neighbors_with_large_buckets_equal_brute_force(spark):
     rng = random.Random(21)
     rows = []
     for pid in range(90):
@@ -147,8 +145,7 @@ def test_batch_neighbors_with_hot_buckets_equal_brute_force(spark, hot_min):
     params = hash_parameters(3, seed=4)
     q, c = sim.item_sets(df.where(F.col("pid") < 25)), sim.item_sets(df)
     got = {}
-    for r in sim.batch_neighbors(q, c, k=5, params=params, exclude_self=True, hot_min=hot_min,
-                                 hot_share=0.0).orderBy("pid", "rank").collect():
+    for r in sim.batch_neighbors(q, c, k=5, params=params, exclude_self=True).orderBy("pid", "rank").collect():
         got.setdefault(r.pid, []).append((r.recpid, round(r.distance, 9)))
     sigs = {p: signature_of(s, params) for p, s in sets.items()}
     for pid in range(25):
