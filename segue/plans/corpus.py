@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from segue.functions.titles import canonical_tokens, clean_title, count_tokens
 from segue.operators import entries as ent
 from segue.operators import profiling as prof
 from segue.plans.common import load_corpus, load_queries, track_vocabulary
+from segue.session import scratch_path
 from segue.sources import tables
 
 NUMERIC_COLUMNS = ["num_tracks", "num_albums", "num_artists", "num_followers", "num_edits", "duration_ms",
@@ -108,6 +111,18 @@ def title_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("playlists")))
 
 
+def title_length_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(n_tokens, playlists): how many words corpus titles have, as stored.
+
+    Count, mean, deviation, least and most words are written to ``title_length_summary`` in ``out_dir``.
+    """
+    lengths = load_corpus(spark, data_dir).select(count_tokens("name").cast("int").alias("n_tokens"))
+    n = F.col("n_tokens")
+    lengths.agg(F.count(n).alias("count"), F.avg(n).alias("mean"), F.stddev_samp(n).alias("stddev"), F.min(n).alias("min"),
+                F.max(n).alias("max")).write.parquet(os.path.join(out_dir or scratch_path(spark, "titles"), "title_length_summary"))
+    return lengths.groupBy("n_tokens").agg(F.count("*").alias("playlists"))
+
+
 def frequent_titles(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
     """Titles (exact strings) held by at least ``support`` of corpus playlists, counted exactly."""
     corpus = load_corpus(spark, data_dir)

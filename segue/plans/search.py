@@ -13,6 +13,7 @@ from segue.operators import continuation as cont
 from segue.operators import similarity as sim
 from segue.operators import vocabulary as voc
 from segue.operators.evaluation import seed_subset
+from segue.operators.features import merge_features
 from segue.plans.common import Search, load_corpus, load_queries, track_vocabulary
 from segue.session import scratch_path
 from segue.sources import schemas, sinks
@@ -77,6 +78,34 @@ def neighbor_count_distribution(spark: SparkSession, data_dir: str, k: int = sim
     return per_query.groupBy("n_neighbors").agg(F.count(F.lit(1)).cast("long").alias("queries"))
 
 
+def neighbor_distance_histogram(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K, buckets: int = 11) -> DataFrame:
+    """(bucket, lower, upper, exact, minhash): distances of the neighbours that both searches find.
+
+    The buckets divide the range of the exact search; what min-hash finds beyond it is in the last.
+    """
+    s = Search(spark, data_dir)
+    exact = s.neighbors(k, exact=True).select("distance").persist()
+    lo, hi = exact.agg(F.min("distance"), F.max("distance")).first()
+    count = 0 if lo is None else 1 if lo == hi else buckets
+    place = F.least(F.floor((F.col("distance") - F.lit(lo)) * count / F.lit(hi - lo)), F.lit(count - 1)) if count > 1 else F.lit(0)
+    both = exact.withColumn("exact", F.lit(True)).unionByName(s.neighbors(k).select("distance", F.lit(False).alias("exact")))
+    found = {r[0]: r for r in both.groupBy(place.cast("int").alias("bucket")).agg(
+        F.count_if("exact"), F.count_if(~F.col("exact"))).collect()} if count else {}
+    exact.unpersist()
+    s.release()
+    edges = [lo + i * (hi - lo) / count for i in range(count)] + [hi]
+    rows = [(i, edges[i], edges[i + 1], *(found[i][1:] if i in found else (0, 0))) for i in range(count)]
+    return spark.createDataFrame(rows, "bucket int, lower double, upper double, exact long, minhash long")
+
+
+def title_neighbors(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K) -> DataFrame:
+    """The k nearest corpus playlists of every titled query by the words of their titles alone."""
+    corpus, queries = (merge_features(df, tracks=False, artists=False)
+                       for df in (load_corpus(spark, data_dir), load_queries(spark, data_dir)))
+    vocab = voc.fit_vocabulary(voc.bag_terms(corpus), min_df=2, size=2 ** 31 - 1)
+    return sim.exact_neighbors(*(sim.item_sets(voc.index_sets(bag, vocab), 1) for bag in (queries, corpus)), k)
+
+
 def _artist_sets(corpus, queries, min_terms):
     vocab = track_vocabulary(corpus, field="artist_uri").persist()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from segue.sources import schemas
 
@@ -23,6 +24,12 @@ def read_challenge_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CHALLENGE).parquet(table_path(data_dir, "challenge_set"))
 
 
+def read_challenge_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks withheld from each query playlist."""
+    schema = T.StructType([f for f in schemas.CHALLENGE.fields if f.name in ("pid", "tracks")])
+    return spark.read.schema(schema).parquet(table_path(data_dir, "challenge_holdouts"))
+
+
 def read_slice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text lines of delivered playlist JSON files."""
     return spark.read.schema(schemas.SLICE_LINES).parquet(table_path(data_dir, "slice_lines"))
