@@ -26,7 +26,9 @@ TOKEN = re.compile(r"[^\s@]+@[^\s@]+|(?<!\S)[(+]?[0-9][0-9().-]{5,}(?!\S)")
 
 #: Potentials, in nats: a token passes or fails its kind's check by itself; equal or similar
 #: tokens have the same label; neighbouring tokens have; most that a token's shape counts.
-PASSES, FAILS, EQUAL, SIMILAR, CHAIN, SHAPE = 2.0, -4.0, 5.0, 2.5, 0.3, 3.0
+#: One pattern match that is equal or similar outweighs a failed check, the lowest shape and two
+#: neighbours together, so that a label does not depend on how common the shape is elsewhere.
+PASSES, FAILS, EQUAL, SIMILAR, CHAIN, SHAPE = 2.0, -4.0, 10.0, 9.0, 0.3, 3.0
 #: Characters between neighbours, and rounds of message passing.
 CHAIN_GAP = 40
 ROUNDS = 8
@@ -91,6 +93,8 @@ def _keys(found: str) -> tuple[str, str]:
     """Tokens with the first key in common are equal, with the second similar."""
     if "@" in found:
         return found.casefold(), found.casefold().partition("@")[0] + "@"
+    if IP.fullmatch(found):  # without its dots it would equal other numbers
+        return found, found
     return _digits(found), _digits(found)[-7:]
 
 
@@ -98,10 +102,11 @@ def _label(text: str, base: list, tokens: list, shapes: dict[str, list[float]])
     """Labels of the tokens by loopy belief propagation; label 0 is no personal data.
 
     All tokens that share a key are tied to one hidden node with that key rather than to each
-    other, so that the graph grows with the tokens and not with their pairs.
+    other, so that the graph grows with the tokens and not with their pairs.  Where base spans
+    have the key, the hidden node can only have their labels, however many tokens speak against it.
     """
     nodes = sorted([(a, b, k) for a, k, b in base] + [(a, b, -1) for a, b in tokens])
-    own, groups = np.zeros((len(nodes), 5)), {}
+    own, groups, sure = np.zeros((len(nodes), 5)), {}, set()
     links = [(i, i + 1, CHAIN) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][1] <= CHAIN_GAP]
     for i, (a, b, k) in enumerate(nodes):
         found = text[a:b]
@@ -114,8 +119,15 @@ def _label(text: str, base: list, tokens: list, shapes: dict[str, list[float]])
                       for kind, p in zip(KINDS[1:], (IP, CARD, PHONE)))]
             own[i, 1:] += np.where(passes, PASSES, FAILS)
         for key, weight in zip(_keys(found), (EQUAL, SIMILAR)):
-            links.append((i, len(nodes) + groups.setdefault((weight, key), len(groups)), weight))
+            group = len(nodes) + groups.setdefault((weight, key), len(groups))
+            if k >= 0:
+                sure.add((group, k + 1))
+            else:
+                links.append((i, group, weight))
     own = np.concatenate([own, np.zeros((len(groups), 5))])
+    own[[group for group, _ in sure]] = -50.0
+    for place in sure:
+        own[place] = 0.0
     a, b, weight = np.array([x[0] for x in links]), np.array([x[1] for x in links]), np.array([x[2] for x in links])
     source, target, weight = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([weight, weight])[:, None]
     back = np.roll(np.arange(len(source)), len(a))

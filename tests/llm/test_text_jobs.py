@@ -83,6 +83,16 @@ def test_personal_data_is_labelled_alike(spark):
     assert found[2] == found[3] == found[4] == []
 
 
+def test_one_certain_mention_labels_numbers_of_any_shape(spark):
+    text = "Call +1 415 555 0123, or 14155550123 or 14155550123 or 415-555-0123 but 10001-7 at 10.0.0.17"
+    others = [(i, f"Parts {20000000000 + 7 * i} and {200 + i}-{300 + i}-{4000 + i} are here") for i in range(2, 90)]
+    shapes = personal.fit_shapes(docs(spark, [(1, text), *others]))
+    assert max(shapes["11"][3], shapes["10-"][3]) == -personal.SHAPE
+    spans = personal.find_personal(docs(spark, [(1, text)]), shapes).first().spans
+    assert [(s.kind, text[s.start:s.end]) for s in spans] == [
+        ("phone", "+1 415 555 0123"), ("phone", "14155550123"), ("phone", "14155550123"), ("phone", "415-555-0123"), ("ip", "10.0.0.17")]
+
+
 def test_sampled_encodings_are_distinct_and_weighted():
     model = pieces.model_bytes()
     lattices = pieces.Lattices(model)
