@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,14 +22,22 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: What else may be personal data: a word with an @, or of digits and separators alone.
-TOKEN = re.compile(r"[^\s@]+@[^\s@]+|(?<!\S)[(+]?[0-9][0-9().-]{5,}(?!\S)")
+#: What else may be personal data: a word with an @, or a number.  A part of a number has digits
+#: and separators without spaces, between signs that are no letters or digits; JOINTS link parts.
+WORD = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]+")
+PART = re.compile(r"(?<![A-Za-z0-9])(?<![0-9][.-])\+?[0-9]++(?:[().-]{1,2}[0-9]++)*+(?![A-Za-z0-9])")
+JOINTS = frozenset((" ", ") ", " (", ") ("))
+#: Digits in the groups of a card number with spaces; fewest digits of a number that stands alone
+#: and of one with its area code, and most of any number; fewest characters of a token.
+CARD_GROUPS = ([4, 4, 4, 4], [4, 6, 5])
+ALONE, WITH_AREA, LONGEST, LEAST = 7, 10, 19, 6
 
 #: Potentials, in nats: a token passes or fails its kind's check by itself; equal or similar
 #: tokens have the same label; neighbouring tokens have; most that a token's shape counts.
 #: One pattern match that is equal or similar outweighs a failed check, the lowest shape and two
-#: neighbours together, so that a label does not depend on how common the shape is elsewhere.
-PASSES, FAILS, EQUAL, SIMILAR, CHAIN, SHAPE = 2.0, -4.0, 10.0, 9.0, 0.3, 3.0
+#: neighbours together, and so does a passed check, so that a label does not depend on how common
+#: the shape is elsewhere.
+PASSES, FAILS, EQUAL, SIMILAR, CHAIN, SHAPE = 4.0, -4.0, 10.0, 9.0, 0.3, 3.0
 #: Characters between neighbours, and rounds of message passing.
 CHAIN_GAP = 40
 ROUNDS = 8
@@ -71,16 +80,72 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _numbers(text: str, parts: list[tuple[int, int]], known: set[str]) -> Iterator[tuple[int, int]]:
+    """Numbers in a row of parts with single spaces between them.
+
+    Parts that together spell a card number or (the end of) a ``known`` one are a number; before
+    an end without its area code, the part in front is taken for one.  Of the other parts, each
+    long one is a number by itself, and short ones beside each other make one.
+    """
+    digits = [_digits(text[a:b]) for a, b in parts]
+    sizes = [*map(len, digits)]
+    i, short = 0, None  # the next part, and the first of the short ones before it
+    while i < len(parts):
+        end, first = 0, i
+        for n in (1, 3, 4):
+            if (n == 1 or sizes[i:i + n] in CARD_GROUPS) and valid("card", "".join(digits[i:i + n])):
+                end = i + n
+        if known and not end:
+            joined = ""
+            for j in range(i, len(parts)):
+                joined += digits[j]
+                if len(joined) > LONGEST:
+                    break
+                if len(joined) >= ALONE and (joined in known or joined.lstrip("0") in known):
+                    end, first = j + 1, i - (short is not None and len(joined) < WITH_AREA)
+        if end or sizes[i] >= ALONE:
+            if short is not None and short < first:
+                yield parts[short][0], parts[first - 1][1]
+            short, end = None, end or i + 1
+            yield parts[first][0], parts[end - 1][1]
+            i = end
+        else:
+            short = i if short is None else short
+            i += 1
+    if short is not None:
+        yield parts[short][0], parts[-1][1]
+
+
 def _tokens(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Words outside the base spans that may be personal data, without signs around them."""
-    ends = np.maximum.accumulate([b for *_, b in base]) if base else []
+    """Words and numbers outside the base spans that may be personal data, without signs around them."""
+    ends = np.maximum.accumulate([b for *_, b in base]).tolist() if base else []
     starts, out = [a for a, *_ in base], []
-    for m in TOKEN.finditer(text):
+
+    def free(a: int, b: int) -> bool:
+        before = bisect_left(starts, b)  # base spans that begin before b
+        return not (before and ends[before - 1] > a)
+
+    for m in WORD.finditer(text) if "@" in text else ():
         a, b = m.start(), m.start() + len(m[0].rstrip(".,;:!?)-"))
         a += len(m[0]) - len(m[0].lstrip("(<\"'"))
-        before = int(np.searchsorted(starts, b)) if base else 0  # base spans that begin before the token ends
-        if a < b and not (before and ends[before - 1] > a):
+        if a < b and free(a, b):
             out.append((a, b))
+    words, rows = out[:], []
+    for m in PART.finditer(text):
+        a, b = m.span()
+        if free(a, b):
+            if rows and text[rows[-1][-1][1]:a] in JOINTS:
+                rows[-1].append((a, b))
+            else:
+                rows.append([(a, b)])
+    if rows:
+        sure = [_digits(text[a:b]) for a, k, b in base if KINDS[k] in ("card", "phone")]
+        known = {x[i:] for x in sure for i in range(len(x) - ALONE + 1)}
+        inside = [a for a, _ in words]
+        for a, b in (x for row in rows for x in _numbers(text, row, known)):
+            before = bisect_left(inside, b)
+            if b - a >= LEAST and not (before and words[before - 1][1] > a):
+                out.append((a, b))
     return out
 
 

@@ -93,6 +93,20 @@ def test_one_certain_mention_labels_numbers_of_any_shape(spark):
         ("phone", "+1 415 555 0123"), ("phone", "14155550123"), ("phone", "14155550123"), ("phone", "415-555-0123"), ("ip", "10.0.0.17")]
 
 
+@pytest.mark.parametrize("text, hidden", [
+    ("4111111111111111 5500005555555559, thanks", "<card> <card>, thanks"),
+    ("4111 1111 1111 1111 5500 0055 5555 5559; \"5500005555555559\"", "<card> <card>; \"<card>\""),
+    ("+1 415 555 0123, tel:4155550123; \"14155550123\" (415) 555-0123, 20 415 555 0123.",
+     "<phone>, tel:<phone>; \"<phone>\" (<phone>, 20 <phone>."),
+    ("+49 171 5557713 or 0171 5557713, 0171-5557713 and 0171 555 77 13", "<phone> or <phone>, <phone> and <phone>"),
+    ("+1 415 555 0123: 212 555 0123, but 12 345 678, 2024-05-17 and a4155550123", "<phone>: <phone>, but 12 345 678, 2024-05-17 and a4155550123"),
+])
+def test_numbers_are_found_between_any_signs(spark, text, hidden):
+    shapes = {f"{n}{signs}": [-personal.SHAPE] * 4 for n in range(21) for signs in ("", " ", "-", " -")}
+    rows = docs(spark, [(1, text)])
+    assert personal.redact(personal.find_personal(rows, shapes)).first().text == hidden
+
+
 def test_sampled_encodings_are_distinct_and_weighted():
     model = pieces.model_bytes()
     lattices = pieces.Lattices(model)
