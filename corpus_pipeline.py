@@ -15,9 +15,12 @@ from segue.llm.tables import read, stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is found, and name the main one where it is missing."""
-    found = language.identify(docs, language.fit(docs)).where("size(languages) > 0")
-    main = F.element_at("languages", 1)["lang"]
+    """Drop documents without a letter, and name the main language where it is missing.
+
+    Where no document has a language, none can be learned: it stays null then.
+    """
+    found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), language.fit(docs))
+    main = F.try_element_at("languages", F.lit(1))["lang"]
     return found.withColumn("lang", F.coalesce("lang", main)).select(*docs.columns)
 
 

@@ -94,6 +94,12 @@ def test_very_long_numbers_are_checked():
     assert personal.base_spans("0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1") == [(0, 1, 5006)]
 
 
+def test_documents_stay_without_any_language(spark):
+    rows = [(1, "An owl", None), (2, "12 34", None), (3, "ਉੱਲੂ", None), (4, None, None), (5, "", None)]
+    found = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(map(tuple, found.collect())) == [rows[0], rows[2]]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     prose = "the quick brown fox jumps over a lazy dog while {} owls watch from the old oak tree near river {} in winter"
     texts = [prose.format(a, b) for a, b in (("seven", "Tay"), ("nine", "Po"))] + ["A leaked question: which planet of the sun is the largest one of all", None, "", "12 34"]
