@@ -53,10 +53,20 @@ def matching_rule(site: Column, where: Column, rules: list[Rule]) -> Column:
     return out
 
 
+def without_dots(where: Column) -> Column:
+    """A path, from behind its first slash, with the segments . and .. resolved."""
+    parts = F.split(F.regexp_replace(where, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done)
+                       .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                       .otherwise(F.concat(done, F.array(part))))
+    return F.when(where.rlike(r"(^|/)\.\.?(/|$)"), F.array_join(kept, "/")).otherwise(where)
+
+
 def address(url: Column) -> Column:
-    """A url without its scheme and fragment, with the host in lower case: pages that share it are one."""
-    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*/?([^#]*)", 1)
-    return F.when(url.contains("://"), F.concat(host(url), F.lit("/"), rest))
+    """A url without its scheme, fragment and dot segments, with the host in lower case: pages that share it are one."""
+    where = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*/?([^?#]*)", 1)
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*([^#]*)", 1)
+    return F.when(url.contains("://"), F.concat(host(url), F.lit("/"), without_dots(where), query))
 
 
 def alias_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -64,14 +74,16 @@ def alias_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     url = F.col(url_col)
     site = F.concat(F.lit("http://"), host(url))
     folder = F.concat(site, F.lit("/"), F.regexp_extract(path(url), "(?s)^/?(.*/)?", 1))
+    page = F.concat(site, path(url))
     tags = pages.where(url.contains("://")).select(
-        address(url).alias("a"), site.alias("site"), folder.alias("folder"),
+        address(url).alias("a"), site.alias("site"), folder.alias("folder"), page.alias("page"),
         F.explode(F.regexp_extract_all(html_col, F.lit(TAG), F.lit(0))).alias("tag"))
     link = (F.when(F.col("tag").rlike(CANONICAL), F.regexp_extract("tag", HREF, 1))
             .when(F.col("tag").rlike(REFRESH), F.regexp_extract("tag", REFRESH_URL, 1)))
-    found = tags.select("a", "site", "folder", F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link")).where("link <> ''")
+    found = tags.select("a", "site", "folder", "page", F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link")).where("link <> '' and link not like '#%'")
     start = (F.when(F.col("link").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), "").when(F.col("link").startswith("//"), "http:")
-             .when(F.col("link").startswith("/"), F.col("site")).otherwise(F.col("folder")))
+             .when(F.col("link").startswith("/"), F.col("site")).when(F.col("link").startswith("?"), F.col("page"))
+             .otherwise(F.col("folder")))
     whole = found.select("a", F.concat(start, "link").alias("link"))
     return whole.select("a", address(F.col("link")).alias("b")).dropna()
 

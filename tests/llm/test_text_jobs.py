@@ -161,6 +161,19 @@ def test_blocks_reach_aliases_and_allows_win(spark):
     assert [r.verdict for r in found] == ["block", "block", "allow", "allow", "allow"] and found[4].rule == "ok.com/"
 
 
+def test_relative_links_lead_to_the_page_they_name(spark):
+    links = {"../c?q=../z": "a.org/x/c?q=../z", "./d/./e": "a.org/x/y/d/e", "..": "a.org/x/", "../../../../f/.": "a.org/f/", "?x=1": "a.org/x/y/p.html?x=1",
+             "/g/../h": "a.org/h", "http://B.org/i/../j..k/": "b.org/j..k/", "l": "a.org/x/y/l"}
+    pages = [(i, "http://a.org/x/y/p.html?old=1", f'<link rel="canonical" href="{link}">') for i, link in enumerate([*links, "#top"])]
+    found = urls.alias_edges(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted(map(tuple, found)) == sorted(("a.org/x/y/p.html?old=1", to) for to in links.values())
+    rules = [urls.Rule("block", "a.org", "/bad")]
+    pages = [(1, "http://b.org/x/new", '<link rel="canonical" href="../old">'), (2, "http://b.org/old", '<meta http-equiv=refresh content="0; url=?x=1">'),
+             (3, "http://b.org/old?x=1", '<link rel="canonical" href="http://a.org/bad">')]
+    judged = urls.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r.verdict for r in judged.collect()} == {"block"}
+
+
 def test_archives_keep_every_payload(spark, monkeypatch):
     monkeypatch.setattr(warc, "ARCHIVE_BYTES", 4000)
     long = "WARC/1.1\r\n\r\né" * 200
