@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Letters and other signs with the space before them, and line ends.  The lattices of such
-#: parts are independent, as pieces have a space only in front and don't mix letters with signs.
-WORDS = re.compile(r" ?[^\W\d_]+| ?(?:[^\w \n]|[\d_])+|[ \n]")
+#: Letters and other signs with all spaces before them, and line ends.  The lattices of such parts
+#: are independent, as pieces have spaces only in front or alone and don't mix letters with signs.
+WORDS = re.compile(r" *+[^\W\d_]+| *+(?:[^\w \n]|[\d_])+| ++|\n")
 #: Words whose lattices a task keeps, and characters that it encodes at once.
 KEPT_WORDS = 60_000
 CHUNK_CHARS = 1 << 17
@@ -85,12 +85,11 @@ class Lattices:
         # Each beginning of a piece, by its hash, with the piece's id if it is a whole one, else -1.
         begins: dict[int, int] = {}
         for i in usable:
-            piece, code = sp.id_to_piece(i), 0
-            if piece.lstrip(SPACE) or piece == SPACE:
-                for sign in piece:
-                    code = (code * HASH_BASE + ord(sign) + 1) % 2 ** 64
-                    begins.setdefault(code, -1)
-                begins[code] = i
+            code = 0
+            for sign in sp.id_to_piece(i):
+                code = (code * HASH_BASE + ord(sign) + 1) % 2 ** 64
+                begins.setdefault(code, -1)
+            begins[code] = i
         self.codes, self.found = np.zeros(1 << TABLE_BITS, np.uint64), np.full(1 << TABLE_BITS, -1, np.int32)
         for code, i in begins.items():
             slot = code * HASH_BASE % 2 ** 64 >> 64 - TABLE_BITS

@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from segue.llm import benchmarks, chat, language, neighbours, personal, pieces, simhash, toxicity, urls, warc
 from segue.llm.components import connected_components
@@ -120,8 +121,24 @@ def test_sampled_encodings_are_distinct_and_weighted():
     assert abs(np.mean([sum(math.exp(s["log_prob"]) / s["inclusion"] for s in row) for row in found]) - 1) < 0.05
 
 
+def test_runs_of_spaces_have_all_their_segmentations():
+    lattices = pieces.Lattices(pieces.model_bytes())
+    sp = sentencepiece.SentencePieceProcessor(model_proto=pieces.model_bytes())
+
+    def cuts(text):
+        ends = [n for n in range(1, len(text) + 1) if sp.piece_to_id(text[:n]) != sp.unk_id()]
+        return [(sp.piece_to_id(text[:n]), *rest) for n in ends for rest in cuts(text[n:])] if text else [()]
+
+    [found] = pieces.segmentations(lattices, ["if   x:"], [3], 500)
+    assert sorted(tuple(s["ids"].tolist()) for s in found) == sorted(cuts("▁if▁▁▁x:"))
+    weight = {ids: math.exp(sum(lattices.scores[list(ids)])) for ids in cuts("▁if▁▁▁x:")}
+    assert all(math.isclose(math.exp(s["log_prob"]), weight[tuple(s["ids"].tolist())] / sum(weight.values()), rel_tol=1e-3) for s in found)
+    [indented] = pieces.segmentations(lattices, ["a\n" + " " * 16 + "b"], [3], 1)
+    assert len(indented[0]["ids"]) < 8
+
+
 def test_encodings_decode_to_the_text(spark):
-    texts = [None, "", " ", " two  spaces\n\n", "▁ sign, 一 \U0001f600\x00", prose(1, 500), "x" * 5000]
+    texts = [None, "", " ", "    ", "  a" + " " * 40 + "b  \n" + " " * 16 + "c", " two  spaces\n\n", "▁ sign, 一 \U0001f600\x00", prose(1, 500), "x" * 5000]
     model = pieces.model_bytes()
     found = pieces.sample_encodings(docs(spark, list(enumerate(texts))), 2, model)
     back = pieces.decode(found.selectExpr("doc_id", "inline(samples)"), model).collect()
