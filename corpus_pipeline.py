@@ -27,11 +27,14 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows without an id stay as they are; of rows with the same id one stays.
+    Rows are told apart by id and text, so different texts with the same id, or without one, all
+    stay.  A row without an id stays only if no row of its group has one.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    first = groups.select(F.col("component").alias("doc_id")).dropna().distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    rows = docs.withColumn("row", row)
+    groups = simhash.near_duplicates(rows, shingle_words=3, radius=2, id_col="row")
+    first = groups.select(F.col("component").alias("row")).distinct()
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

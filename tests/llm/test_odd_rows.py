@@ -100,6 +100,13 @@ def test_documents_stay_without_any_language(spark):
     assert sorted(map(tuple, found.collect())) == [rows[0], rows[2]]
 
 
+def test_copies_are_told_by_text_and_not_by_id(spark):
+    owl, fox, elk = ("an old owl sat in the oak", "a red fox ran over the hill", "two elks swim through a cold lake")
+    rows = [(1, owl), (1, fox), (1, owl), (7, fox), (None, owl), (None, elk), (None, elk), (None, "")]
+    found = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, owl), (1, fox), (None, elk), (None, "")], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     prose = "the quick brown fox jumps over a lazy dog while {} owls watch from the old oak tree near river {} in winter"
     texts = [prose.format(a, b) for a, b in (("seven", "Tay"), ("nine", "Po"))] + ["A leaked question: which planet of the sun is the largest one of all", None, "", "12 34"]
