@@ -38,9 +38,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = benchmarks.find_passages(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of a benchmark item, with or without an id."""
+    rows = docs.withColumn("digest", F.md5("text"))
+    found = benchmarks.find_passages(rows, read(spark, data_dir, "benchmark"), id_col="digest")
+    return rows.join(found.select(F.col("id").alias("digest")).distinct(), "digest", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -107,6 +107,14 @@ def test_copies_are_told_by_text_and_not_by_id(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, owl), (1, fox), (None, elk), (None, "")], key=str)
 
 
+def test_benchmark_passages_go_from_rows_without_id(spark, tmp_path):
+    item = "which planet of the sun is the largest one of all"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"Tell me {item}"), (None, "an owl sat in the oak"), (3, item), (3, "a fox ran over the hill"), (4, None)]
+    found = corpus_pipeline.drop_benchmarks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     prose = "the quick brown fox jumps over a lazy dog while {} owls watch from the old oak tree near river {} in winter"
     texts = [prose.format(a, b) for a, b in (("seven", "Tay"), ("nine", "Po"))] + ["A leaked question: which planet of the sun is the largest one of all", None, "", "12 34"]
