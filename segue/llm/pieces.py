@@ -73,7 +73,7 @@ class Lattices:
 
     def __init__(self, model: bytes):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.size = sp.get_piece_size()
+        self.size, self.decode = sp.get_piece_size(), sp.decode
         scores = np.array([sp.get_score(i) for i in range(self.size)])
         usable = [i for i in range(self.size) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
         if np.all(scores == np.round(scores)):
@@ -357,7 +357,7 @@ def _arrow(found: list[list[dict]]) -> pa.Array:
 
 
 def sample_encodings(docs: DataFrame, k: int, model: bytes, seed: int = 0, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", read_back: bool = False) -> DataFrame:
     """``docs`` with ``samples``: k distinct encodings of each text, by falling perturbed value.
 
     Each has its piece ids, its log-probability, its perturbed value, and its inclusion score:
@@ -366,8 +366,12 @@ def sample_encodings(docs: DataFrame, k: int, model: bytes, seed: int = 0, id_co
     with score 1; a null or empty text has one without pieces.  Randomness comes from the seed
     and the row's id: repeated rows get equal samples, wherever they are computed.  A column
     of the input that is called ``samples`` is replaced.
+
+    With ``read_back`` the samples are decoded where they are made, and a column ``round_trip``
+    tells whether each of them gives the text (a null text counts as empty).
     """
-    rest = [c for c in docs.columns if c != "samples"]
+    made = ["samples", "round_trip"] if read_back else ["samples"]
+    rest = [c for c in docs.columns if c not in made]
     key, text = rest.index(id_col), rest.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -377,11 +381,17 @@ def sample_encodings(docs: DataFrame, k: int, model: bytes, seed: int = 0, id_co
             for a, b in _chunks(batch.column(text)):
                 part = batch.slice(a, b - a)
                 seeds = [_row_seed(x, seed) for x in part.column(key).to_pylist()]
-                found = _arrow(segmentations(lat, part.column(text).to_pylist(), seeds, k))
-                yield pa.RecordBatch.from_arrays([*part.columns, found], [*rest, "samples"])
+                texts = part.column(text).to_pylist()
+                found = segmentations(lat, texts, seeds, k)
+                more = [_arrow(found)]
+                if read_back:
+                    more.append(pa.array([all(lat.decode(x["ids"].tolist()) == (t or "") for x in row)
+                                          for t, row in zip(texts, found)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *more], [*rest, *made])
 
     kept = docs.select(*(F.col(f"`{c}`") for c in rest))
-    return kept.mapInArrow(run, T.StructType(kept.schema.fields + T.StructType.fromDDL(SAMPLES).fields))
+    added = T.StructType.fromDDL(SAMPLES + ", round_trip boolean" * read_back)
+    return kept.mapInArrow(run, T.StructType(kept.schema.fields + added.fields))
 
 
 def decode(encoded: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

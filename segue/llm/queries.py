@@ -38,9 +38,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two distinct sampled piece encodings of every document, with inclusion scores."""
+    """Two distinct sampled piece encodings of every document, with inclusion scores, and whether all give its text back."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return pieces.sample_encodings(docs, k=2, model=pieces.model_bytes()).drop("text")
+    return pieces.sample_encodings(docs, k=2, model=pieces.model_bytes(), read_back=True).drop("text")
 
 
 def _joined(spans: Column) -> Column:

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from segue.llm import benchmarks, chat, language, neighbours, personal, pieces, simhash, toxicity, urls, warc
+from segue.llm import benchmarks, chat, language, neighbours, personal, pieces, queries, simhash, toxicity, urls, warc
 from segue.llm.components import connected_components
 
 WORDS = "ant bee cat dog elk fox gnu hen ibis jay kite lark mole newt owl pig quail rat seal toad".split()
@@ -146,6 +146,12 @@ def test_encodings_decode_to_the_text(spark):
     assert all(r.text == (texts[r.doc_id] or "") for r in back)
 
 
+def test_document_encodings_are_read_back(spark, tmp_path):
+    texts = [None, "", "  an owl\n", prose(1, 50)]
+    docs(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [r.round_trip for r in queries.document_encodings(spark, str(tmp_path)).collect()] == [True] * 4
+
+
 def test_neighbours_match_all_products(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 16)
     rows = np.random.default_rng(1).normal(size=(90, 8)).round(1)
