@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segue.llm import benchmarks, chat, language, neighbours, personal, pieces, simhash, toxicity, urls, warc
+from segue.llm import (benchmarks, chat, language, negatives, neighbours, personal, pieces, quality, repair, simhash,
+                       toxicity, urls, warc)
 from segue.llm.tables import read
 
 
@@ -98,3 +101,27 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return found.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                         F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
                         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it passes the quality rules."""
+    found = quality.judge(read(spark, data_dir, "documents"))
+    counts = [f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    base = F.array(*(F.lit(rule.name) for rule in quality.BASE_RULES))
+    return found.select(F.col("id").alias("doc_id"), *counts, F.arrays_overlap("broken", base).alias("base_failed"),
+                        (F.size("broken") == 0).alias("kept"), "broken")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for five positives of every hundredth vector."""
+    found = negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+    return found.select(F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
+                        F.col("negative").alias("negative_id"), "positive_score", "negative_score")
+
+
+def repair_summary(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, edits and digest of the repaired turns of each conversation in ``ids``, with or without rows."""
+    found = repair.summarise(repair.repair(conversations)).withColumnRenamed("conv_id", "found_id")
+    wanted = ids.select("conv_id").distinct()
+    joined = wanted.join(found, F.col("conv_id").eqNullSafe(F.col("found_id")), "left").drop("found_id")
+    return joined.fillna(0).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
