@@ -1,110 +1,44 @@
-"""Exact positions in a global order without pulling a large table into one task.
+"""Exact positions in a global order, found by all tasks together.
 
-``global_row_number`` gives each row its 1-based place in a total order.  A table
-whose counted size is under ``single_task_rows`` is numbered by one ordered window
-(its size is checked, not assumed).  A larger table is cut into ordered ranges whose
-boundaries come from a hash-selected sample; each range is numbered by its own window
-task and shifted by the row count of the ranges before it.  Both the sample and the
-per-range counts are bounded by the number of ranges, so nothing table-sized reaches
-the driver, and every step is deterministic, so a recomputed task numbers its rows
-the same way.
+``global_row_number`` gives each row its 1-based place in a total order.  Spark sorts
+the rows into ordered ranges, one for each task, and writes them with the place that
+each row has in its range.  The numbers of rows in the ranges before, a table with one
+row for each range, are then joined and added.  No task holds more than its own range,
+the driver sees no rows, and the written ranges stay the same when executors are lost.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SINGLE_TASK_ROWS = 2_000_000
-ROWS_PER_RANGE = 1_000_000
-SAMPLES_PER_RANGE = 40
-
-
-def _order_columns(order):
-    return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
-
-
-def _less_than(order, bound) -> Column:
-    """Row key strictly before ``bound`` in the order (lexicographic over the keys)."""
-    terms = []
-    prefix_equal = None
-    for (c, asc), value in zip(order, bound):
-        col = F.col(c)
-        lit = F.lit(value)
-        before = col < lit if asc else col > lit
-        term = before if prefix_equal is None else (prefix_equal & before)
-        terms.append(term)
-        eq = col == lit
-        prefix_equal = eq if prefix_equal is None else (prefix_equal & eq)
-    return reduce(lambda a, b: a | b, terms)
-
+from segue.session import scratch_path
 
-def _range_of(order, bounds, lo: int, hi: int) -> Column:
-    """Index of the range holding the row: binary search over sorted ``bounds[lo:hi]``."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_less_than(order, bounds[mid]), _range_of(order, bounds, lo, mid)).otherwise(
-        _range_of(order, bounds, mid + 1, hi))
+#: ``monotonically_increasing_id`` has the task's number above these bits and the row's place below.
+PLACE_BITS = 33
 
 
-def _sort_key(order):
-    def key(row):
-        out = []
-        for (c, asc), v in zip(order, row):
-            out.append(v if asc else _Desc(v))
-        return tuple(out)
-    return key
-
-
-class _Desc:
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
+def _order_columns(order: list[tuple[str, bool]]) -> list[Column]:
+    return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def global_row_number(df: DataFrame, order: list[tuple[str, bool]], name: str = "row_number",
-                      single_task_rows: int = SINGLE_TASK_ROWS,
-                      rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[tuple[str, bool]], name: str = "row_number") -> DataFrame:
     """Add ``name`` (bigint, 1-based) = position of the row in ``order``.
 
     ``order`` is a list of (column, ascending) pairs whose values are non-null and
     unique together, so the order is total and the numbering has no ties.
     """
-    keys = [c for c, _ in order]
-    # The input is read by the size check and again by the numbering; keep it.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    total = df.count()
-    if total <= single_task_rows:
-        w = Window.orderBy(*_order_columns(order))
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-
-    ranges = max(2, -(-total // rows_per_range))
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / total)
-    pick = F.pmod(F.xxhash64(*keys), F.lit(1_000_000)) < int(fraction * 1_000_000)
-    sample = sorted((tuple(r) for r in df.where(pick).select(*keys).collect()), key=_sort_key(order))
-    step = max(1, len(sample) // ranges)
-    bounds = [sample[i] for i in range(step, len(sample), step)]
-    ranged = df.withColumn("_range", _range_of(order, bounds, 0, len(bounds)))
-    sizes = dict(tuple(r) for r in ranged.groupBy("_range").count().collect())
-    offsets, running = [], 0
-    for i in range(len(bounds) + 1):
-        offsets.append(running)
-        running += sizes.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1)
-    w = Window.partitionBy("_range").orderBy(*_order_columns(order))
-    return (ranged.withColumn(name, F.row_number().over(w).cast("long") + offset)
-            .drop("_range"))
+    spark = df.sparkSession
+    path = scratch_path(spark, "ranges")
+    df.orderBy(*_order_columns(order)).withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    ranges = F.shiftright(name, PLACE_BITS).alias("_range")
+    placed = spark.read.parquet(path).select("*", ranges)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_rows"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.col(name).bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
+    # One row for each range: its size is bounded by the number of tasks.
+    return placed.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_before") + place).drop("_range", "_before")
 
 
 def top_k(df: DataFrame, order: list[tuple[str, bool]], k: int) -> DataFrame:

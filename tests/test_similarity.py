@@ -152,3 +152,25 @@ def test_batch_neighbors_with_large_buckets_equal_brute_force(spark):
         cands = [p for p in sets if p != pid and any(x == y for x, y in zip(sigs[pid], sigs[p]))]
         want = sorted(((p, round(jaccard_distance(sets[pid], sets[p]), 9)) for p in cands), key=lambda x: (x[1], x[0]))
         assert got.get(pid, []) == want[:5], pid
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+@pytest.mark.parametrize("k", [1, 5, 40])
+def test_exact_neighbors_with_common_and_rare_indices(spark, k, exclude_self):
+    """Small indices are held by many, large ones by few; some sets have only one of both kinds."""
+    rng = random.Random(k)
+    sets = {}
+    for pid in range(150):
+        often = {min(int(rng.expovariate(0.1)), 127) for _ in range(rng.choice([0, 3, 10]))}
+        seldom = {rng.randrange(64, 400) for _ in range(rng.choice([0, 2, 8]))}
+        sets[pid] = often | seldom or {0, 63}
+    sets |= {200 + pid: sets[pid] for pid in range(20)}  # copies, so that distances tie
+    df = spark.createDataFrame([(p, sorted(i)) for p, i in sets.items()], "pid long, indices array<int>")
+    queries = sim.item_sets(df.where("pid % 4 = 0"), 1)
+    got = {}
+    for r in sim.exact_neighbors(queries, sim.item_sets(df, 1), k, exclude_self).orderBy("pid", "rank").collect():
+        got.setdefault(r.pid, []).append((r.distance, r.recpid))
+    for pid in (p for p in sets if p % 4 == 0):
+        near = [(1.0 - len(sets[pid] & s) / len(sets[pid] | s), p) for p, s in sets.items()
+                if sets[pid] & s and not (exclude_self and p == pid)]
+        assert got.get(pid, []) == sorted(near)[:k], pid
