@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,12 @@ def newest_first() -> list:
             F.col("_line").asc_nulls_first()]
 
 
+def precedence() -> Column:
+    """The order of ``newest_first`` as one value: of two rows, the winner has the smaller one."""
+    return F.struct(F.col("modified_at").isNull().alias("none"), F.bitwise_not("modified_at").alias("age"), F.col("_src").alias("src"),
+                    F.col("_file").isNotNull().alias("sent"), F.col("_file").alias("file"), F.col("_line").alias("line"))
+
+
 def upsert_rows(rows: DataFrame) -> DataFrame:
     """One row per pid of ``rows`` (with _src/_file/_line), the winner of ``newest_first``."""
     w = Window.partitionBy("pid").orderBy(*newest_first())

@@ -68,3 +68,17 @@ INGESTED = T.StructType(PLAYLIST_FIELDS.fields + [
     T.StructField("file", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
 ])
+
+# Stored form of an ingested playlist: with a key of its content, by which repeats are found.
+STORED = T.StructType(INGESTED.fields + [T.StructField("content_key", T.StringType())])
+
+# Merged corpus rows with the columns that order snapshots of a playlist, and their bucket.
+MERGED = T.StructType(PLAYLIST.fields + [
+    T.StructField("_src", T.IntegerType()),
+    T.StructField("_file", T.StringType()),
+    T.StructField("_line", T.IntegerType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+
+# A merged row that came in later, with the track URIs of the row that it replaced.
+CHANGES = T.StructType(MERGED.fields + [T.StructField("replaced", T.ArrayType(T.StringType()))])

@@ -44,5 +44,14 @@ def table_complete(spark: SparkSession, path: str) -> bool:
     return table_exists(spark, join_path(path, "_SUCCESS"))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders at ``path``; none if it does not exist."""
+    if not table_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()]
+
+
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)

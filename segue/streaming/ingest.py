@@ -1,16 +1,13 @@
 """Streaming ingest of delivered playlist files.
 
-Every micro-batch (one or more whole files) is validated and de-duplicated like the
-batch ingest.  Valid playlists are appended to the playlist table and bad lines to
-the quarantine, each batch into its own ``batch_id=<n>`` partition written with
-dynamic partition overwrite: a batch replayed after a failure replaces exactly what
-its first attempt wrote, so nothing is lost or doubled.  The stream checkpoint
-records which files are committed, so a restart never reads them again.
-
-Repeats across files: a batch drops playlists already in the table from an earlier
-line.  A file with a smaller name may arrive after a larger one; its line then wins,
-and readers keep the first line per playlist (``read_ingested``), which makes the
-result independent of arrival order.
+Every micro-batch (one or more whole files) is validated like the batch ingest.  Valid playlists
+and bad lines are written to two tables with a partition for each delivered file.  A file that is
+read again, after a failure or by a new checkpoint, replaces its own partition, so nothing is lost or
+doubled, and a batch costs as much as its own files.  The stream checkpoint records which files are
+done, so a restart does not read them again.
+
+A playlist can be repeated in several files.  Readers keep its first line (``read_ingested``), which
+makes the result independent of the order in which the files arrive.
 """
 
 from __future__ import annotations
@@ -22,46 +19,25 @@ from pyspark.sql.streaming import StreamingQuery
 from segue.sources import schemas, slices
 from segue.streaming.delivery import join_path, read_delivery_stream, table_exists
 
-STORED = [f.name for f in schemas.INGESTED.fields] + ["content_key"]
-KEY_BUCKETS = 64
-
-
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by=("batch_id",)) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
 
+def _write_files(df: DataFrame, path: str) -> None:
+    (df.withColumn("delivery", F.col("file")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(path))
 
-def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out_dir: str,
-                 key_buckets: int = KEY_BUCKETS) -> None:
-    """Process one micro-batch of (file, line_no, text) rows.
 
-    The playlist table is partitioned by a bucket of the content key (then batch id),
-    so the repeat check reads only the buckets this batch's playlists fall in.
-    """
-    table = join_path(out_dir, "playlists")
+def ingest_batch(lines: DataFrame, out_dir: str) -> None:
+    """Process one micro-batch: (file, line_no, text) rows of whole files."""
     classified = slices.classify_lines(lines).persist()
-    decoded = (slices.first_copies(slices.decode_valid(classified)).select(*STORED)
-               .withColumn("key_bucket", F.pmod(F.xxhash64("content_key"), F.lit(key_buckets)).cast("int"))
-               .persist())
-    if table_exists(spark, table):
-        touched = [r[0] for r in decoded.select("key_bucket").distinct().collect()]
-        earlier = (spark.read.parquet(table)
-                   .where(F.col("key_bucket").isin(touched) & (F.col("batch_id") != batch_id))
-                   .select("content_key", F.col("file").alias("_f"), F.col("line_no").alias("_l")))
-        beaten = decoded.join(earlier, "content_key").where(
-            (F.col("_f") < F.col("file")) | ((F.col("_f") == F.col("file")) & (F.col("_l") < F.col("line_no"))))
-        decoded = decoded.join(beaten.select("content_key").distinct(), "content_key", "left_anti")
-    _write_batch_partition(decoded, table, batch_id, ("key_bucket", "batch_id"))
-    _write_batch_partition(slices.quarantine(classified), join_path(out_dir, "quarantine"), batch_id)
+    _write_files(slices.first_copies(slices.decode_valid(classified)).select(*schemas.STORED.fieldNames()), join_path(out_dir, "playlists"))
+    _write_files(slices.quarantine(classified), join_path(out_dir, "quarantine"))
     classified.unpersist()
-    decoded.unpersist()
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops when all files are done."""
     lines = read_delivery_stream(spark, landing_dir, files_per_batch)
-    writer = (lines.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out_dir))
+    writer = (lines.writeStream.foreachBatch(lambda df, _: ingest_batch(df, out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -72,12 +48,13 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     path = join_path(out_dir, "playlists")
     if not table_exists(spark, path):
         return spark.createDataFrame([], schemas.INGESTED)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(schemas.STORED).parquet(path)
     return slices.first_copies(stored).select(*[f.name for f in schemas.INGESTED.fields])
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     path = join_path(out_dir, "quarantine")
+    schema = "file string, line_no int, reason string, text string"
     if not table_exists(spark, path):
-        return spark.createDataFrame([], "file string, line_no int, reason string, text string")
-    return spark.read.parquet(path).select("file", "line_no", "reason", "text")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -1,118 +1,130 @@
 """Track popularity kept current while delivered files stream in.
 
-State lives in two tables partitioned by a playlist bucket (``pmod(pid, buckets)``):
-
-* ``merged``  the merged corpus, one row per pid with the upsert order columns;
-* ``counts``  per bucket, (track_uri, occurrences, playlists) over that bucket's rows.
-
-A micro-batch touches only the buckets of the pids it delivers.  For those it merges
-old rows and delivered rows (newest snapshot wins, as in the batch upsert), writes the
-new bucket contents to a staging folder named by batch id, and then replaces the
-touched partitions of both tables from the staging copy with dynamic partition
-overwrite.  A finished staging copy is used again when a batch is replayed, so a failure
-while partitions are being replaced loses no rows.  Popularity is the sum of the per-bucket counts, which are
-already combined per bucket, so reading it never touches the corpus.
+The state folder holds one or more generations.  A generation starts with two tables:
+
+* ``merged``  the merged corpus, one row per pid with the upsert order columns, in buckets of pids;
+* ``counts``  (track_uri, occurrences, playlists) over that corpus.
+
+After that it only grows, by the table ``changes``: the delivered rows that replaced an older
+snapshot or were new, each with the track URIs of the row that it replaced.  So a micro-batch writes
+its own playlists and reads the buckets that they fall in, however large the corpus is.  Popularity
+is ``counts`` plus the tracks of the changes less the tracks that they replaced.
+
+Each change is complete in itself, and a delivered row becomes one only if it beats the row in place.
+A batch that is repeated, after a failure or by a new checkpoint, therefore adds what is missing and
+nothing else.  ``compact`` starts the next generation from the merged rows.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segue.functions.lists import is_blank
-from segue.operators.snapshots import _ranked_sources, upsert_rows
+from segue.operators.popularity import item_popularity
+from segue.operators.snapshots import _ranked_sources, precedence, upsert_rows
 from segue.sources import schemas, slices
-from segue.streaming.delivery import join_path, read_delivery_stream, table_complete
+from segue.streaming.delivery import folder_names, join_path, read_delivery_stream, table_complete
 
-DEFAULT_BUCKETS = 64
-ORDER_COLUMNS = ["_src", "_file", "_line"]
+#: Rows of the corpus in a bucket, on average.
+BUCKET_ROWS = 100_000
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.col("pid"), F.lit(buckets)).cast("int")
+def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod("pid", F.lit(buckets)).cast("int"))
 
 
-def bucket_counts(rows: DataFrame) -> DataFrame:
-    """(bucket, track_uri, occurrences, playlists) over merged rows."""
-    entries = (rows.select("bucket", "pid", F.explode(F.col("tracks.track_uri")).alias("track_uri"))
-               .where(~is_blank("track_uri")))
-    per_list = entries.groupBy("bucket", "track_uri", "pid").agg(F.count(F.lit(1)).alias("_n"))
-    return per_list.groupBy("bucket", "track_uri").agg(
-        F.sum("_n").cast("long").alias("occurrences"), F.count(F.lit(1)).cast("long").alias("playlists"))
+def _generation(spark: SparkSession, state_dir: str) -> tuple[int, int, str] | None:
+    """(number, buckets, path) of the newest complete generation; the counts are written last."""
+    names = [tuple(map(int, name.split("-"))) for name in folder_names(spark, state_dir) if re.fullmatch(r"\d+-\d+", name)]
+    for number, buckets in sorted(names, reverse=True):
+        path = join_path(state_dir, f"{number}-{buckets}")
+        if table_complete(spark, join_path(path, "counts")):
+            return number, buckets, path
+    return None
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def _rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a generation, also those that a change replaced."""
+    merged = spark.read.schema(schemas.MERGED).parquet(join_path(path, "merged"))
+    return merged.unionByName(spark.read.schema(schemas.CHANGES).parquet(join_path(path, "changes")).drop("replaced"))
 
 
-def initialise(spark: SparkSession, corpus_rows: DataFrame, state_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the starting merged corpus and its counts unless they exist already."""
-    merged_path, counts_path = join_path(state_dir, "merged"), join_path(state_dir, "counts")
-    if table_complete(spark, counts_path):  # written last
-        return
-    empty = spark.createDataFrame([], schemas.INGESTED)
-    merged = upsert_rows(_ranked_sources(corpus_rows, empty)).withColumn("bucket", _bucket(buckets))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(merged_path)
-    stored = spark.read.parquet(merged_path)
-    bucket_counts(stored).write.mode("overwrite").partitionBy("bucket").parquet(counts_path)
+def _start(rows: DataFrame, counts: DataFrame | None, state_dir: str, number: int) -> str:
+    """Write a generation from rows with the order columns, one for each pid."""
+    spark = rows.sparkSession
+    buckets = rows.count() // BUCKET_ROWS + 1
+    path = join_path(state_dir, f"{number}-{buckets}")
+    merged = _in_buckets(rows, buckets).select(*schemas.MERGED.fieldNames()).repartition("bucket")
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(join_path(path, "merged"))
+    spark.createDataFrame([], schemas.CHANGES).write.mode("overwrite").parquet(join_path(path, "changes"))
+    if counts is None:
+        counts = item_popularity(spark.read.schema(schemas.MERGED).parquet(join_path(path, "merged")))
+    counts.write.mode("overwrite").parquet(join_path(path, "counts"))
+    return path
 
 
-def merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str,
-                buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply one micro-batch of delivered lines to the merged corpus and the counts."""
-    stage = join_path(state_dir, "staging", f"batch={batch_id}")
-    if not table_complete(spark, stage):
-        if not _stage_batch(spark, lines, stage, state_dir, buckets):
-            return
-    staged = spark.read.parquet(stage)
-    touched = staged.select("bucket").distinct()
-    # A bucket left without tracks still has a row, so that its old counts are replaced.
-    none = touched.select("bucket", F.lit("").alias("track_uri"), F.lit(0).cast("long").alias("occurrences"),
-                          F.lit(0).cast("long").alias("playlists"))
-    _overwrite(staged, join_path(state_dir, "merged"))
-    _overwrite(bucket_counts(staged).unionByName(none), join_path(state_dir, "counts"))
+def initialise(spark: SparkSession, corpus_rows: DataFrame, state_dir: str) -> None:
+    """Write the first generation from the stored corpus unless there is one."""
+    if _generation(spark, state_dir) is None:
+        _start(upsert_rows(_ranked_sources(corpus_rows, spark.createDataFrame([], schemas.INGESTED))), None, state_dir, 0)
 
 
-def _stage_batch(spark: SparkSession, lines: DataFrame, stage: str, state_dir: str, buckets: int) -> bool:
-    """Write the new contents of the buckets that a batch touches; false if it touches none."""
+def merge_batch(spark: SparkSession, lines: DataFrame, state_dir: str) -> None:
+    """Add the delivered lines that change the merged corpus to the changes."""
+    _, buckets, path = _generation(spark, state_dir)
     delivered, _, classified = slices.ingest_lines(lines)
-    delivered = delivered.withColumn("bucket", _bucket(buckets)).persist()
-    touched = [r[0] for r in delivered.select("bucket").distinct().collect()]
-    if not touched:
-        delivered.unpersist()
-        classified.unpersist()
-        return False
-    merged_path = join_path(state_dir, "merged")
-    old = spark.read.parquet(merged_path).where(F.col("bucket").isin(touched))
-    fields = [f.name for f in schemas.PLAYLIST_FIELDS.fields]
-    new_rows = (delivered.select(*fields, F.col("file").alias("slice"), F.lit(1).alias("_src"),
-                                 F.col("file").alias("_file"), F.col("line_no").alias("_line"), "bucket"))
-    merged = upsert_rows(old.unionByName(new_rows))
-    merged.write.mode("overwrite").parquet(stage)
-    delivered.unpersist()
+    nothing = spark.createDataFrame([], schemas.PLAYLIST)
+    new = _in_buckets(upsert_rows(_ranked_sources(nothing, delivered)), buckets).persist()
+    touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+    held = _rows(spark, path).where(F.col("bucket").isin(touched)).join(new.select("pid"), "pid", "left_semi")
+    uris = F.coalesce(F.col("tracks")["track_uri"], F.array())
+    old = held.groupBy("pid").agg(F.min(precedence()).alias("_place"), F.min_by(uris, precedence()).alias("replaced"))
+    changes = new.join(old, "pid", "left").where(F.col("_place").isNull() | (precedence() < F.col("_place")))
+    changes.select(*schemas.CHANGES.fieldNames()).write.mode("append").partitionBy("bucket").parquet(join_path(path, "changes"))
+    new.unpersist()
     classified.unpersist()
-    return True
+
+
+def compact(spark: SparkSession, state_dir: str) -> str:
+    """Start a new generation without changes; returns the folder of the old one.
+
+    Worth its cost once the changes are a fair share of the corpus.  No stream may write to the state
+    meanwhile.  The old generation is no longer read by new queries and can be removed when the
+    running ones have ended.
+    """
+    number, _, path = _generation(spark, state_dir)
+    _start(upsert_rows(_rows(spark, path)), read_popularity(spark, state_dir), state_dir, number + 1)
+    return path
 
 
 def start_popularity_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
-                            available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                            available_now: bool = True) -> StreamingQuery:
+    """Start the stream; with ``available_now`` it stops when all files are done."""
     lines = read_delivery_stream(spark, landing_dir)
-    writer = (lines.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, state_dir, buckets))
+    writer = (lines.writeStream.foreachBatch(lambda df, _: merge_batch(df.sparkSession, df, state_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_popularity(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(track_uri, occurrences, playlists) from the per-bucket counts."""
-    counts = spark.read.parquet(join_path(state_dir, "counts"))
-    return (counts.groupBy("track_uri").agg(F.sum("occurrences").cast("long").alias("occurrences"),
-                                            F.sum("playlists").cast("long").alias("playlists"))
-            .where(F.col("occurrences") > 0))
+    """(track_uri, occurrences, playlists) of the merged corpus, changes included."""
+    _, _, path = _generation(spark, state_dir)
+    changes = spark.read.schema(schemas.CHANGES).parquet(join_path(path, "changes"))
+    sides = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("tracks")["track_uri"].alias("uris")),
+                              F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("uris")))).alias("s")
+    entries = (changes.select("pid", "_file", "_line", sides)
+               .select("pid", "_file", "_line", "s.sign", F.explode("s.uris").alias("track_uri")).where(~is_blank("track_uri")))
+    each = entries.groupBy("pid", "_file", "_line", "sign", "track_uri").agg(F.count("*").alias("n"))
+    signed = each.select("track_uri", (F.col("sign") * F.col("n")).alias("occurrences"), F.col("sign").cast("long").alias("playlists"))
+    counts = spark.read.parquet(join_path(path, "counts")).unionByName(signed)
+    return counts.groupBy("track_uri").agg(*(F.sum(c).cast("long").alias(c) for c in ("occurrences", "playlists"))).where("playlists > 0")
 
 
 def read_merged(spark: SparkSession, state_dir: str) -> DataFrame:
     """The merged corpus in the playlists schema."""
-    return spark.read.parquet(join_path(state_dir, "merged")).select(*schemas.PLAYLIST_COLUMNS)
+    return upsert_rows(_rows(spark, _generation(spark, state_dir)[2])).select(*schemas.PLAYLIST_COLUMNS)
