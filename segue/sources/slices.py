@@ -1,9 +1,9 @@
 """Delivered playlist JSON lines: validation, quarantine, de-duplication, checksums.
 
 Each line must be exactly one JSON object whose fields have their declared types.
-Types are read per field from Spark's VARIANT representation
-(``try_parse_json`` + ``schema_of_variant``), which tells an integer from a
-fraction, a quoted number or a too-large number, so validation needs no Python.
+Each known field is read as a VARIANT, whose type (``schema_of_variant``) tells an
+integer from a fraction, a quoted number or a too-large number, so validation needs
+no Python.
 Valid lines are then decoded with ``from_json`` and the declared schema.
 """
 
@@ -23,45 +23,47 @@ TRACK_STRING_FIELDS = ["track_uri", "track_name", "artist_uri", "artist_name", "
 CONTENT_FIELDS = [f.name for f in schemas.PLAYLIST_FIELDS.fields]
 
 
-def _type_of(v: Column, field: str) -> Column:
-    """Type name of one field of a JSON object ('BIGINT', 'STRING', 'VOID', ...), null if absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+#: Text must be plain JSON, without the liberties that Spark's parser takes by default.
+PLAIN_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
 
 
-def _absent_or(t: Column, allowed: str) -> Column:
-    return t.isNull() | (t == "VOID") | (t == allowed)
+def _variants(names: list[str]) -> str:
+    return ", ".join(f"{name}: variant" for name in names)
 
 
-def _fields_ok(v: Column, integer_fields, string_fields) -> Column:
-    checks = [_absent_or(_type_of(v, f), "BIGINT") for f in integer_fields]
-    checks += [_absent_or(_type_of(v, f), "STRING") for f in string_fields]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
+#: The known fields with whatever they hold.  Unknown ones are only passed over.
+LINE = (f"v struct<{_variants(['pid', *INTEGER_FIELDS, *STRING_FIELDS])}, "
+        f"tracks: array<struct<{_variants(TRACK_INTEGER_FIELDS + TRACK_STRING_FIELDS)}>>>, _bad string")
+
+
+def _fields_ok(v: Column, integer_fields: list[str], string_fields: list[str]) -> Column:
+    """Whether each field is absent, null or of its type."""
+    out = F.lit(True)
+    for names, kind in ((integer_fields, "BIGINT"), (string_fields, "STRING")):
+        for name in names:
+            out = out & F.coalesce(F.schema_of_variant(v[name]), F.lit("VOID")).isin("VOID", kind)
     return out
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reason``: null for a valid line, else 'not_json', 'missing_pid' or 'bad_type'."""
-    v = F.try_parse_json(F.col("text"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit("]")))
-    # Text that closes a bracket too many would still parse in a list, but not also in an object.
-    enclosed = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("text"), F.lit("}")))
-    one_object = (F.col("_o").isNotNull() & F.startswith(F.schema_of_variant(F.col("_v")), F.lit("OBJECT"))
-                  & (F.size(F.try_variant_get(F.col("_w"), "$", "array<variant>")) == 1))
-    pid_t = _type_of(F.col("_v"), "pid")
-    tracks_t = _type_of(F.col("_v"), "tracks")
-    elements = F.try_variant_get(F.col("_v"), "$.tracks", "array<variant>")
-    tracks_ok = (tracks_t.isNull() | (tracks_t == "VOID")
-                 | (F.startswith(tracks_t, F.lit("ARRAY"))
-                    & F.forall(elements, lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT"))
-                               & _fields_ok(e, TRACK_INTEGER_FIELDS, TRACK_STRING_FIELDS))))
-    types_ok = (pid_t == "BIGINT") & _fields_ok(F.col("_v"), INTEGER_FIELDS, STRING_FIELDS) & tracks_ok
-    reason = (F.when(~F.coalesce(one_object, F.lit(False)), "not_json")
-              .when(pid_t.isNull() | (pid_t == "VOID"), "missing_pid")
-              .when(~F.coalesce(types_ok, F.lit(False)), "bad_type"))
-    return (lines.withColumn("_v", v).withColumn("_w", wrapped).withColumn("_o", enclosed)
-            .withColumn("reason", reason).drop("_v", "_w", "_o"))
+    """Add ``reason``: null for a valid line, else 'not_json', 'missing_pid' or 'bad_type'.
+
+    Keys may repeat, in known and unknown fields; the last value counts.
+    """
+    # Each parse ends with its value.  Text that goes on behind an object breaks the list or the object around it.
+    fields = F.from_json(F.concat(F.lit('{"v":'), "text", F.lit("}")), LINE, PLAIN_JSON)
+    alone = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), "array<string>", PLAIN_JSON)
+    v = F.col("_line.v")
+    pid = F.schema_of_variant(v["pid"])
+    no_pid = F.when(pid.isNull(), F.get_json_object("text", "$.pid").isNull()).otherwise(pid == "VOID")
+    # A list of tracks with anything but objects in it leaves a mark in _bad.
+    tracks_ok = F.col("_line._bad").isNull() & F.forall(F.coalesce(v["tracks"], F.array()), lambda t: t.isNotNull() & _fields_ok(
+        t, TRACK_INTEGER_FIELDS, TRACK_STRING_FIELDS))
+    reason = (F.when(v.isNull() | ~F.coalesce(F.col("_values") == 1, F.lit(False)), "not_json")
+              .when(no_pid, "missing_pid")
+              .when(pid.isNull() | (pid != "BIGINT") | ~_fields_ok(v, INTEGER_FIELDS, STRING_FIELDS) | ~tracks_ok, "bad_type"))
+    return (lines.withColumn("_line", fields).withColumn("_values", F.size(alone)).withColumn("reason", reason)
+            .drop("_line", "_values"))
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

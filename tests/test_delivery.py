@@ -33,6 +33,20 @@ LINES = [
     ("d.1.json", 11, json.dumps({**GOOD, "name": 5}), "bad_type"),
     ("d.1.json", 12, json.dumps({**GOOD, "tracks": [{"pos": "0"}]}), "bad_type"),
     ("d.1.json", 13, json.dumps({"pid": 8, "extra": [1]}), None),               # unknown field, absent ones
+    ("d.2.json", 1, '{"pid": 9, "x": {"a": 1, "a": 2}, "x": 3}', None),         # keys repeat in unknown fields
+    ("d.2.json", 2, '{"pid": "9", "pid": 10, "tracks": [{"pos": "1", "pos": 4, "y": {"a": 1, "a": 2}}]}', None),  # the last one counts
+    ("d.2.json", 3, '{"pid": 9, "pid": null}', "missing_pid"),
+    ("d.2.json", 4, '{"pid": {"a": 1, "a": 2}}', "bad_type"),
+    ("d.2.json", 5, '{"tracks": 5}', "missing_pid"),
+    ("d.2.json", 6, '{"pid": 9, "tracks": {"pos": 1}}', "bad_type"),
+    ("d.2.json", 7, '{"pid": 9, "tracks": [null]}', "bad_type"),
+    ("d.2.json", 8, '{"pid": 9, "tracks": [{"pos": 1}, 2]}', "bad_type"),
+    ("d.2.json", 9, '{"pid": 9}, "w": {"a": 1}', "not_json"),                   # goes on behind the object
+    ("d.2.json", 10, '{"pid": 9}}', "not_json"),
+    ("d.2.json", 11, '{"pid": 9}]', "not_json"),
+    ("d.2.json", 12, "{'pid': 9}", "not_json"),
+    ("d.2.json", 13, '{"pid": 9, "x": NaN}', "not_json"),
+    ("d.2.json", 14, "null", "not_json"),
 ]
 
 
@@ -48,12 +62,13 @@ def test_reasons(spark):
 def test_ingest_keeps_first_copy_and_obeys_the_count_law(spark):
     playlists, bad, classified = slices.ingest_lines(lines_df(spark))
     kept = {(r.file, r.line_no) for r in playlists.collect()}
-    assert kept == {("d.0.json", 1), ("d.0.json", 3), ("d.1.json", 13)}
+    assert kept == {("d.0.json", 1), ("d.0.json", 3), ("d.1.json", 13), ("d.2.json", 1), ("d.2.json", 2)}
     counts = slices.ingest_counts(classified).first()
     assert counts.read == len(LINES)
     assert counts.valid + counts.repeated + counts.quarantined == counts.read
-    assert (counts.valid, counts.repeated, counts.quarantined) == (3, 2, 11)
-    assert bad.count() == 11
+    assert (counts.valid, counts.repeated, counts.quarantined) == (5, 2, 23)
+    assert bad.count() == 23
+    assert playlists.where("pid = 10").first().tracks[0].pos == 4
     row = playlists.where(F.col("pid") == 8).first()
     assert row.name is None and row.tracks is None
 
