@@ -12,6 +12,8 @@ from segue.llm.tables import key_filter, maybe_in, stored
 
 #: A seed compares two words, ignores this many, and compares two more: 11011 and 1100011.
 IGNORED = (1, 3)
+#: Items of fewer words are sought by pairs of words: with one word replaced, they may share no longer seed.
+SEED_WORDS = 7
 #: Words of a passage that are compared at once, and the share of them that has to be equal.
 WINDOW_WORDS = 20
 SIMILARITY = 0.8
@@ -30,7 +32,7 @@ def _from(values: str, start: int) -> str:
 
 
 def seeds(df: DataFrame) -> DataFrame:
-    """One row for each seed of ``words``, with its hash and the position at which it begins.
+    """One row for each seed of ``words``: its hash, where it begins, and whether it is just a pair of words.
 
     A mask lays down which word positions enter the hash.  A word replaced at an ignored
     position leaves the hash as it is.  At the end of a text a seed has the words there are.
@@ -38,8 +40,8 @@ def seeds(df: DataFrame) -> DataFrame:
     pairs = df.withColumn("pairs", F.expr(f"zip_with(words, {_from('words', 1)}, (a, b) -> xxhash64(a, b))"))
     masks = [f"zip_with(pairs, {_from('pairs', 2 + n)}, (a, b) -> xxhash64(a, b, {n}))" for n in IGNORED]
     keep = [c for c in df.columns if c != "words"]
-    rows = pairs.select(*keep, F.expr("size(words)").alias("n"), F.posexplode(F.expr(f"concat({', '.join(masks)})")).alias("at", "seed"))
-    return rows.select(*keep, "seed", F.expr("at % n").alias("at"))
+    rows = pairs.select(*keep, F.expr("size(words)").alias("n"), F.posexplode(F.expr(f"concat(pairs, {', '.join(masks)})")).alias("at", "seed"))
+    return rows.select(*keep, "seed", F.expr("at % n").alias("at"), F.expr("at < n").alias("pair"))
 
 
 def _matches() -> Column:
@@ -56,18 +58,19 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     Seeds that a document shares with an item lay the two texts side by side.  There has to be
     a window of WINDOW_WORDS words, or the whole item if it is shorter, in which at least
     SIMILARITY of the words are equal, each at its place.  With that share equal, some seed is
-    always shared, so nothing is missed, but for items of five or six words with a replaced word
-    that no seed ignores.  ``matched`` is the most equal words in a window and
+    always shared, so nothing is missed.  ``matched`` is the most equal words in a window and
     ``start`` the word of the document at which the item begins (negative if only its later
-    part is there).  Items of fewer than five words, null texts and null ids are never found.
+    part is there).  Items of a single word are no passages; they, null texts and null ids are never found.
     Each pair of a document and an item has one row, also if rows are repeated.
     """
     bench = (items.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
-             .withColumn("words", F.array_remove("words", F.xxhash64(F.lit("")))).where("item is not null and size(words) >= 5").distinct())
+             .withColumn("words", F.array_remove("words", F.xxhash64(F.lit("")))).where("item is not null and size(words) >= 2").distinct())
     bench = stored(bench.withColumn("key", F.xxhash64("item", "words")), "benchmark")
-    known = stored(seeds(bench.select("key", "words")).withColumnRenamed("at", "item_at"), "benchmark-seeds")
+    short = F.expr(f"size(words) < {SEED_WORDS}").alias("short")
+    known = stored(seeds(bench.select("key", "words", short)).where("pair = short").select(
+        "key", "seed", F.col("at").alias("item_at")), "benchmark-seeds")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    hits = maybe_in(seeds(texts.select("id", word_hashes(F.col("text")).alias("words"))), "seed",
+    hits = maybe_in(seeds(texts.select("id", word_hashes(F.col("text")).alias("words"))).drop("pair"), "seed",
                     key_filter(known, "seed"))
     shifts = stored(hits.join(known, "seed").select("id", "key", F.expr("at - item_at").alias("shift")).distinct(), "shifts")
     # Only documents with hits are read out again; their texts are joined to the places found.

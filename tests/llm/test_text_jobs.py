@@ -222,3 +222,25 @@ def test_conversations_survive_merging(spark, size):
     found = {r.conv_id: r for r in chat.read_conversations(sequences, ranks).collect()}
     assert {c: [(t.role, t.text) for t in r.turns] for c, r in found.items()} == talks
     assert all(found[c].loss_text == "".join(x for role, x in t if role == "assistant") for c, t in talks.items())
+
+
+def test_short_benchmark_items(spark):
+    """Items of two to eight words, whole and with any one word replaced, against a comparison at every place."""
+    rng = random.Random(8)
+    vocabulary = [f"w{n}" for n in range(300)]
+    items = {n: rng.sample(vocabulary, size) for n, size in enumerate([1, 2, 3, 4, 5, 5, 6, 6, 7, 8])}
+    texts = []
+    for words in items.values():
+        for at in range(-1, len(words)):
+            passage = [("other" if i == at else w) for i, w in enumerate(words)]
+            texts.append(rng.choices(vocabulary[:40], k=4) + passage + rng.choices(vocabulary[:40], k=rng.choice([0, 5])))
+
+    def holds(text, words):
+        places = range(1 - len(words), len(text))
+        return len(words) > 1 and any(sum(0 <= p + i < len(text) and text[p + i] == w for i, w in enumerate(words)) >= 0.8 * len(words)
+                                      for p in places)
+
+    rows = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    expected = {(d, n) for d, text in enumerate(texts) for n, words in items.items() if holds(text, words)}
+    assert {(r.id, r.item) for r in benchmarks.find_passages(rows, table).collect()} == expected
