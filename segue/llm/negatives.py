@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from segue.llm.tables import stored
 
-#: Rows in a block, on average.  Each block gets a copy of every anchor, so larger blocks copy less.
-BLOCK_ROWS = 1 << 16
+#: Rows in a block, on average.  Each block is one task's work and gets a copy of every anchor, so smaller
+#: blocks keep more tasks busy and larger ones copy less.
+BLOCK_ROWS = 1 << 13
 #: Entries that an anchor first reads of each list; every further step doubles what it has read.
 FIRST_STEP = 16
 #: Whole numbers up to this one are exact in double precision, and so are their sums.
