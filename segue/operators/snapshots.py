@@ -60,7 +60,7 @@ def upsert_snapshots(corpus_rows: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def upsert_counts(corpus_rows: DataFrame, delivered: DataFrame) -> DataFrame:
     """(inserted, updated, stale): new pids, pids whose corpus row was replaced, and
-    delivered rows that lost to a newer (or equal) corpus row."""
+    delivered rows of corpus pids that are not in the result, as another row beat them."""
     rows = _ranked_sources(corpus_rows, delivered)
     w = Window.partitionBy("pid").orderBy(*newest_first())
     flagged = rows.withColumn("_win", F.row_number().over(w) == 1)
