@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.lists import is_blank, ngrams
 from segue.operators.ranking import global_row_number
+from segue.operators.vocabulary import term_statistics
+
+#: The most values that Spark's top-k sketch can track.
+LARGEST_SKETCH = 1_000_000
 
 
 def item_popularity(corpus: DataFrame, field: str = "track_uri", alias: str | None = None) -> DataFrame:
     """(item, occurrences, playlists): entries per item and corpus playlists holding it."""
     alias = alias or field
-    entries = (corpus.select("pid", F.explode(F.col("tracks")[field]).alias(alias))
-               .where(~is_blank(alias)))
-    per_list = entries.groupBy(alias, "pid").agg(F.count(F.lit(1)).alias("_n"))
-    return per_list.groupBy(alias).agg(F.sum("_n").cast("long").alias("occurrences"),
-                                       F.count(F.lit(1)).cast("long").alias("playlists"))
+    counts = term_statistics(corpus, F.col("tracks")[field], alias)
+    return counts.where(~is_blank(alias)).select(alias, F.col("tf").alias("occurrences"), F.col("df").alias("playlists"))
 
 
 def artist_popularity(corpus: DataFrame) -> DataFrame:
@@ -32,19 +35,39 @@ def artist_popularity(corpus: DataFrame) -> DataFrame:
                     F.coalesce("tracks", F.lit(0)).cast("long").alias("tracks")))
 
 
+def _track_ngrams(n: int) -> Column:
+    """All n-grams of a playlist: consecutive track URIs joined by spaces (null URI as '')."""
+    return ngrams(F.transform(F.coalesce(F.col("tracks")["track_uri"], F.array()), lambda uri: F.coalesce(uri, F.lit(""))), n)
+
+
+def frequent_values(df: DataFrame, column: str, support: float) -> DataFrame:
+    """(value, rows, share): non-null values held by at least ``support`` of all rows, counted exactly.
+
+    A sketch of bounded size finds the candidates in the pass that counts the rows.  Tracking
+    10 / support values, it is off by less than half the support, so it names every value that
+    reaches the support, among 2 / support values at most.  Only those are counted and shuffled.
+    A support too small for the largest sketch asks for nearly every value: then all are counted.
+    """
+    values, tracked = df.select(column), math.ceil(10 / support) if support > 0 else math.inf
+    if tracked > LARGEST_SKETCH:
+        total = values.count()
+    else:
+        total, top = values.agg(F.count("*"), F.expr(f"approx_top_k(`{column}`, {math.ceil(2 / support)}, {tracked})")).first()
+        names = df.sparkSession.createDataFrame([(x["item"],) for x in top or []], values.schema)
+        values = values.join(F.broadcast(names), column, "left_semi")
+    counts = values.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows"))
+    return counts.withColumn("share", F.col("rows") / F.lit(float(max(total, 1)))).where(F.col("share") >= support)
+
+
 def track_ngrams(corpus: DataFrame, n: int = 2) -> DataFrame:
     """(pid, i, ngram): consecutive track URIs joined by spaces (null URI as '')."""
-    uris = F.transform(F.coalesce(F.col("tracks")["track_uri"], F.array()), lambda uri: F.coalesce(uri, F.lit("")))
-    return corpus.select("pid", F.posexplode(ngrams(uris, n)).alias("i", "ngram")).select(
+    return corpus.select("pid", F.posexplode(_track_ngrams(n)).alias("i", "ngram")).select(
         "pid", F.col("i").cast("int"), "ngram")
 
 
 def ngram_statistics(corpus: DataFrame, n: int = 2) -> DataFrame:
     """(ngram, tf, df): occurrences and playlists per n-gram."""
-    grams = track_ngrams(corpus, n)
-    per_list = grams.groupBy("ngram", "pid").agg(F.count(F.lit(1)).alias("_n"))
-    return per_list.groupBy("ngram").agg(F.sum("_n").cast("long").alias("tf"),
-                                         F.count(F.lit(1)).cast("long").alias("df"))
+    return term_statistics(corpus, _track_ngrams(n), "ngram")
 
 
 def ngram_popularity(corpus: DataFrame, n: int = 2) -> DataFrame:

@@ -8,7 +8,7 @@ survive.  ``tid`` is the 1-based rank; vector indices are ``tid - 1``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segue.functions.lists import is_blank
@@ -18,30 +18,26 @@ DEFAULT_MIN_DF = 2
 DEFAULT_SIZE = 2_000_000
 
 
-def term_statistics(terms: DataFrame, doc: str = "pid", term: str = "term") -> DataFrame:
-    """(term, tf, df) from one row per occurrence (doc, term).
+def term_statistics(docs: DataFrame, terms: Column | str, term: str = "term") -> DataFrame:
+    """(term, tf, df) of the term lists in ``docs``, one row per document.
 
-    Two aggregation levels: per (term, doc) first, so a term held by a large share
-    of documents is already combined map-side before the per-term shuffle.
+    Each list is sorted in its row, where a term's first occurrence is then easy to tell.  So both
+    counts come from one aggregation that is combined before the shuffle: what is shuffled grows
+    with the number of different terms, not with the pairs of a term and a document.
     """
-    per_doc = terms.groupBy(term, doc).agg(F.count(F.lit(1)).alias("_n"))
-    return per_doc.groupBy(term).agg(F.sum("_n").cast("long").alias("tf"),
-                                     F.count(F.lit(1)).cast("long").alias("df"))
-
-
-def fit_vocabulary(terms: DataFrame, min_df: int = DEFAULT_MIN_DF, size: int = DEFAULT_SIZE,
-                   doc: str = "pid", term: str = "term") -> DataFrame:
-    """(term, tid, tf, df) for terms in at least ``min_df`` docs, the ``size`` most frequent."""
-    stats = term_statistics(terms, doc, term).where(F.col("df") >= min_df)
-    ranked = global_row_number(stats, [("tf", False), (term, True)], "tid")
-    return (ranked.where(F.col("tid") <= size)
-            .select(F.col(term).alias("term"), F.col("tid").cast("int").alias("tid"), "tf", "df"))
-
-
-def track_terms(corpus: DataFrame, field: str = "track_uri") -> DataFrame:
-    """(pid, term) per corpus entry, blank URIs skipped."""
-    return (corpus.select("pid", F.explode(F.col("tracks")[field]).alias("term"))
-            .where(~is_blank("term")))
+    lists = docs.select(F.sort_array(terms).alias("_sorted"))
+    marked = F.transform("_sorted", lambda value, i: F.struct(
+        value.alias(term), ((i == 0) | ~F.get("_sorted", i - 1).eqNullSafe(value)).alias("_first")))
+    return (lists.select(F.inline(marked)).groupBy(term)
+            .agg(F.count(F.lit(1)).alias("tf"), F.count_if("_first").alias("df")))
+
+
+def fit_vocabulary(docs: DataFrame, terms: Column | str = "features", min_df: int = DEFAULT_MIN_DF,
+                   size: int = DEFAULT_SIZE) -> DataFrame:
+    """(term, tid, tf, df) for non-blank terms in at least ``min_df`` docs, the ``size`` most frequent."""
+    stats = term_statistics(docs, terms).where((F.col("df") >= min_df) & ~is_blank("term"))
+    ranked = global_row_number(stats, [("tf", False), ("term", True)], "tid")
+    return ranked.where(F.col("tid") <= size).select("term", F.col("tid").cast("int").alias("tid"), "tf", "df")
 
 
 def bag_terms(bags: DataFrame, col: str = "features") -> DataFrame:

@@ -27,13 +27,13 @@ def load_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_vocabulary(corpus: DataFrame, min_df: int = voc.DEFAULT_MIN_DF,
                      size: int = voc.DEFAULT_SIZE, field: str = "track_uri") -> DataFrame:
     """(term, tid, tf, df) of corpus track (or artist) URIs."""
-    return voc.fit_vocabulary(voc.track_terms(corpus, field), min_df, size)
+    return voc.fit_vocabulary(corpus, F.col("tracks")[field], min_df, size)
 
 
 def feature_vocabulary(corpus: DataFrame, min_df: int = voc.DEFAULT_MIN_DF,
                        size: int = voc.DEFAULT_SIZE) -> DataFrame:
     """(term, tid, tf, df) of merged features (title words, tracks, artists) of the corpus."""
-    return voc.fit_vocabulary(voc.bag_terms(merge_features(corpus)), min_df, size)
+    return voc.fit_vocabulary(merge_features(corpus), min_df=min_df, size=size)
 
 
 def feature_vectors(playlists: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -70,8 +70,7 @@ class Search:
     @property
     def feature_vocab(self) -> DataFrame:
         if self._feature_vocab is None:
-            terms = voc.bag_terms(self.bags(self.corpus))
-            self._feature_vocab = voc.fit_vocabulary(terms).persist()
+            self._feature_vocab = voc.fit_vocabulary(self.bags(self.corpus)).persist()
         return self._feature_vocab
 
     @property

@@ -11,6 +11,7 @@ from segue.functions.lists import is_blank, list_length
 from segue.functions.titles import canonical_tokens, clean_title, count_tokens
 from segue.operators import entries as ent
 from segue.operators import profiling as prof
+from segue.operators.popularity import frequent_values
 from segue.plans.common import load_corpus, load_queries, track_vocabulary
 from segue.session import scratch_path
 from segue.sources import tables
@@ -45,23 +46,21 @@ def sample_playlists(spark: SparkSession, data_dir: str, fraction: float = 0.01,
 
 
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures: playlists, entries, distinct tracks / artists / albums, mean length."""
-    corpus = load_corpus(spark, data_dir)
-    # posexplode_outer keeps playlists with null or empty lists (pos is null there),
-    # so one aggregate gives every figure.
-    flat = corpus.select("pid", F.posexplode_outer(F.arrays_zip(
-        "tracks.track_uri", "tracks.artist_uri", "tracks.album_uri")).alias("pos", "t"))
-
-    def uri(field):
-        return F.when(~is_blank(F.col("t")[field]), F.col("t")[field])
-    agg = flat.agg(F.count_distinct("pid").cast("long").alias("playlists"),
-                   F.count("pos").cast("long").alias("entries"),
-                   F.count_distinct(uri("track_uri")).cast("long").alias("tracks"),
-                   F.count_distinct(uri("artist_uri")).cast("long").alias("artists"),
-                   F.count_distinct(uri("album_uri")).cast("long").alias("albums"))
-    return agg.select("playlists", "entries", "tracks", "artists", "albums",
-                      F.try_divide(F.col("entries").cast("double"),
-                                   F.col("playlists").cast("double")).alias("mean_length"))
+    """Headline figures: playlists, entries, distinct tracks / artists / albums, mean length.
+
+    Equal combinations of track, artist and album are counted together first, before any shuffle.
+    The three distinct counts then read each combination once, and not every entry.
+    """
+    uris = F.arrays_zip("tracks.track_uri", "tracks.artist_uri", "tracks.album_uri")
+    # posexplode_outer keeps playlists with null or empty lists (pos is null there).
+    flat = load_corpus(spark, data_dir).select("pid", F.posexplode_outer(uris).alias("pos", "t")).select("pid", "pos", "t.*")
+    kinds = ["track_uri", "artist_uri", "album_uri"]
+    begins = F.col("pid").isNotNull() & (F.coalesce("pos", F.lit(0)) == 0)
+    combined = flat.groupBy(*kinds).agg(F.count_if(begins).alias("playlists"), F.count("pos").alias("entries"))
+    figures = combined.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("playlists", "entries")),
+                           *(F.count_distinct(F.when(~is_blank(c), F.col(c))).alias(c[:-4] + "s") for c in kinds))
+    return figures.select("playlists", "entries", "tracks", "artists", "albums",
+                          F.try_divide(F.col("entries").cast("double"), F.col("playlists").cast("double")).alias("mean_length"))
 
 
 def check_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +124,7 @@ def title_length_profile(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def frequent_titles(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
     """Titles (exact strings) held by at least ``support`` of corpus playlists, counted exactly."""
-    corpus = load_corpus(spark, data_dir)
-    total = corpus.count()
-    counts = corpus.where(F.col("name").isNotNull()).groupBy("name").agg(
-        F.count(F.lit(1)).cast("long").alias("playlists"))
-    share = F.try_divide(F.col("playlists").cast("double"), F.lit(float(total)))
-    return counts.select("name", "playlists", share.alias("share")).where(F.col("share") >= support)
+    return frequent_values(load_corpus(spark, data_dir), "name", support).withColumnRenamed("rows", "playlists")
 
 
 def title_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def title_neighbors(spark: SparkSession, data_dir: str, k: int = sim.DEFAULT_K)
     """The k nearest corpus playlists of every titled query by the words of their titles alone."""
     corpus, queries = (merge_features(df, tracks=False, artists=False)
                        for df in (load_corpus(spark, data_dir), load_queries(spark, data_dir)))
-    vocab = voc.fit_vocabulary(voc.bag_terms(corpus), min_df=2, size=2 ** 31 - 1)
+    vocab = voc.fit_vocabulary(corpus, min_df=2, size=2 ** 31 - 1)
     return sim.exact_neighbors(*(sim.item_sets(voc.index_sets(bag, vocab), 1) for bag in (queries, corpus)), k)
 
 

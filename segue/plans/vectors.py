@@ -141,4 +141,4 @@ def fit_title_vocabulary(spark: SparkSession, data_dir: str, min_df: int = voc.D
     """(term, tid, tf, df) over canonical title words of corpus playlists (empty tokens
     dropped), the vocabulary of a title-only search."""
     corpus = load_corpus(spark, data_dir)
-    return voc.fit_vocabulary(voc.bag_terms(bags(corpus, tracks=False, artists=False)), min_df, size)
+    return voc.fit_vocabulary(bags(corpus, tracks=False, artists=False), min_df=min_df, size=size)
