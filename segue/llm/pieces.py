@@ -30,9 +30,12 @@ SPACE = "▁"
 #: Letters and other signs with all spaces before them, and line ends.  The lattices of such parts
 #: are independent, as pieces have spaces only in front or alone and don't mix letters with signs.
 WORDS = re.compile(r" *+[^\W\d_]+| *+(?:[^\w \n]|[\d_])+| ++|\n")
-#: Words whose lattices a task keeps, and characters that it encodes at once.
+#: Words and lattice edges that a task keeps, and characters that it encodes at once.
 KEPT_WORDS = 60_000
+KEPT_EDGES = 1 << 21
 CHUNK_CHARS = 1 << 17
+#: Words from this length on are cut into parts where no piece crosses.
+LONG_WORD = 48
 #: Positions at which a path's alternatives are told apart at once.
 AHEAD = 32
 #: Pieces are looked up by a hash of their signs in a table of 2 ** TABLE_BITS slots.
@@ -62,6 +65,11 @@ def _uniform(state: np.ndarray, step: int) -> np.ndarray:
     return ((mixed >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
 
 
+def _signs(word: str) -> str:
+    """The word as pieces spell it: with their sign for a space.  That sign in a text is spelt in bytes."""
+    return word.replace(SPACE, "\0").replace(" ", SPACE)
+
+
 class Lattices:
     """Lattices of words, as arrays over their edges.
 
@@ -123,10 +131,21 @@ class Lattices:
             start, code = start[inside], code[inside]
         return tuple(np.concatenate(x) for x in zip(*out))
 
+    def parts(self, word: str) -> list[str]:
+        """A word, cut wherever no piece crosses.
+
+        All paths pass such a place, so the parts' lattices are independent and together give
+        each segmentation of the word the same probability as one lattice for all of it.
+        """
+        start, size, _ = self._matches(np.frombuffer(_signs(word).encode("utf-32-le"), np.uint32).astype(np.uint64))
+        crossing = np.bincount(start + 1, minlength=len(word) + 2) - np.bincount(start + size, minlength=len(word) + 2)
+        cuts = np.flatnonzero(np.cumsum(crossing)[:len(word) + 1] == 0).tolist()
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def starts(self, words: list[str]) -> np.ndarray:
         """The first node of each word's lattice."""
         new = [w for w in dict.fromkeys(words) if w not in self.nodes]
-        if len(self.nodes) + len(new) > KEPT_WORDS:
+        if len(self.nodes) + len(new) > KEPT_WORDS or new and self.edges > KEPT_EDGES:
             self.clear()
             new = list(dict.fromkeys(words))
         if new:
@@ -134,9 +153,8 @@ class Lattices:
         return np.fromiter(map(self.nodes.__getitem__, words), np.int64, len(words))
 
     def _add(self, words: list[str]) -> None:
-        # "\n" parts the words; no piece has one, so none is found across words.  A word's own
-        # space becomes the sign that pieces have for it; that sign in a text is spelt in bytes.
-        text = "\n".join(w.replace(SPACE, "\0").replace(" ", SPACE) for w in words) + "\n"
+        # "\n" parts the words; no piece has one, so none is found across words.
+        text = "\n".join(map(_signs, words)) + "\n"
         spelt = "\n".join(words) + "\n"
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths + 1) - 1
@@ -310,7 +328,8 @@ def segmentations(lat: Lattices, texts: list[str | None], seeds: list[int], k: i
     words, cuts = [], [0]
     for text in texts:
         # The model puts a space before the text, which decoding takes away again.
-        words += WORDS.findall(f" {text}") if text else []
+        for word in WORDS.findall(f" {text}") if text else []:
+            words += (word,) if len(word) < LONG_WORD else lat.parts(word)
         cuts.append(len(words))
     counts = np.diff(cuts)
     place = (np.arange(len(words)) - np.repeat(cuts[:-1], counts)).astype(np.uint64)
