@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 BUCKETS = 1 << 16
 #: Added to every trigram count.
 SMOOTHING = 0.3
+#: A task counts this many languages at once, and hands its counts on before it takes up another.
+COUNTED_AT_ONCE = 256
 UNDETERMINED = "und"
 #: Steps of expectation-maximisation for each set of languages.
 EM_ROUNDS = 20
@@ -86,18 +88,26 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for lang, total in totals.items():
+                used = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used.astype(np.int32)),
+                                                  pa.array(total[used])], ["lang", "bucket", "n"])
+            totals.clear()
+
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if lang not in totals:
+                    if len(totals) == COUNTED_AT_ONCE:
+                        yield from rows()
+                    totals[lang] = np.zeros(BUCKETS, np.int64)
                 grams = trigrams(text)
-                total = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 if len(grams) < BUCKETS // 8:
-                    np.add.at(total, grams, 1)
+                    np.add.at(totals[lang], grams, 1)
                 else:
-                    total += np.bincount(grams, minlength=BUCKETS)
-        for lang, total in totals.items():
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used.astype(np.int32)),
-                                              pa.array(total[used])], ["lang", "bucket", "n"])
+                    totals[lang] += np.bincount(grams, minlength=BUCKETS)
+        yield from rows()
 
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     counts = labelled.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))

@@ -136,13 +136,14 @@ def _train(kept: list[str], rows: pa.Table) -> SentenceModel:
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> SentenceModel:
-    """Fit on up to ``sample_docs`` labelled documents, the first by a hash of their id.
+    """Fit on ``sample_docs`` of the labelled documents (all, if fewer), the first by a hash of their id.
 
     Rows without a text, an id or a label are left out.  Without a toxic example every score is
     close to zero.
     """
     picked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
               .groupBy("id").agg(F.max("label").alias("label"))
+              .join(docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id")), "id", "left_semi")
               .orderBy(F.xxhash64("id", F.lit("toxicity")), "id").limit(sample_docs))
     # The sample has at most sample_docs short rows, so it is broadcast.
     sample = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")

@@ -63,6 +63,14 @@ def test_language_of_mixed_and_empty_texts(spark):
     assert [len(r.languages) for r in found][:2] == [0, 0] and found[2].fp == "other"
 
 
+def test_language_counts_are_handed_on_in_parts(spark, monkeypatch):
+    rows = spark.createDataFrame([(prose(i, 20), f"l{i % 7}") for i in range(40)], "text string, lang string").coalesce(1)
+    whole = language.fit(rows)
+    monkeypatch.setattr(language, "COUNTED_AT_ONCE", 2)
+    parts = language.fit(rows)
+    assert parts.languages == whole.languages and np.array_equal(parts.rows, whole.rows)
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     items = [(1, prose(1000, 40)), (2, prose(2000, 12)), (None, "a b c d e f"), (3, "short one"), (1, prose(1000, 40))]
     leak = prose(1000, 40).split()
@@ -137,6 +145,30 @@ def test_runs_of_spaces_have_all_their_segmentations():
     assert len(indented[0]["ids"]) < 8
 
 
+def test_cutting_long_words_keeps_the_probabilities():
+    cut, whole = (pieces.Lattices(pieces.model_bytes()) for _ in range(2))
+    word = "".join(random.Random(5).choices("etaoinqxz", k=300))
+    assert len(cut.parts(" " + word)) > 5 and "".join(cut.parts(" " + word)) == " " + word
+    [node] = whole.starts([" " + word])
+    for path in pieces.segmentations(cut, [word], [8], 5)[0]:
+        edge, log_p = int(node), 0.0
+        for piece in path["ids"].tolist():
+            while whole.piece[edge] != piece:  # a node's edges follow each other
+                assert whole.upto[edge] < 2
+                edge += 1
+            log_p += float(whole.log_p[edge])
+            edge = int(whole.end[edge])
+        assert edge == -1 and path["log_prob"] == pytest.approx(log_p, abs=1e-3)
+
+
+def test_a_megabyte_of_letters_is_encoded_whole():
+    lattices = pieces.Lattices(pieces.model_bytes())
+    text = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=1 << 20))
+    [found] = pieces.segmentations(lattices, [text], [1], 2)
+    assert [lattices.decode(x["ids"].tolist()) == text for x in found] == [True, True]
+    assert found[0]["ids"].tolist() != found[1]["ids"].tolist()
+
+
 def test_encodings_decode_to_the_text(spark):
     texts = [None, "", " ", "    ", "  a" + " " * 40 + "b  \n" + " " * 16 + "c", " two  spaces\n\n", "▁ sign, 一 \U0001f600\x00", prose(1, 500), "x" * 5000]
     model = pieces.model_bytes()
@@ -175,6 +207,16 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
         assert all("vile" in r.text[s.start:s.end] for s in r.offending)
 
 
+def test_toxicity_sample_has_only_documents_at_hand(spark, monkeypatch):
+    texts = docs(spark, [(i, f"text {i}") for i in range(0, 900, 3)] + [(1, None)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(900)], "doc_id long, toxic int")
+    sizes = []
+    monkeypatch.setattr(toxicity, "_train", lambda kept, rows: sizes.append(rows.num_rows))
+    toxicity.fit(texts, labels, sample_docs=200)
+    toxicity.fit(texts, labels, sample_docs=2000)
+    assert sizes == [200, 300]
+
+
 def test_blocks_reach_aliases_and_allows_win(spark):
     rules = [urls.Rule("allow", "ok.com", "/"), urls.Rule("block", "bad.net", "/")]
     link = '<link rel="canonical" href="{}">'
