@@ -65,9 +65,9 @@ def _uniform(state: np.ndarray, step: int) -> np.ndarray:
     return ((mixed >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
 
 
-def _signs(word: str) -> str:
-    """The word as pieces spell it: with their sign for a space.  That sign in a text is spelt in bytes."""
-    return word.replace(SPACE, "\0").replace(" ", SPACE)
+def _signs(words: str) -> str:
+    """Words as pieces spell them: with their sign for a space.  That sign in a text is spelt in bytes."""
+    return words.replace(SPACE, "\0").replace(" ", SPACE)
 
 
 class Lattices:
@@ -104,13 +104,16 @@ class Lattices:
             while self.codes[slot]:
                 slot = (slot + 1) % (1 << TABLE_BITS)
             self.codes[slot], self.found[slot] = code, i
+        self.piece = np.empty(0)
         self.clear()
 
     def clear(self) -> None:
+        """Forget all words; the space for edges is used again unless a very long text has stretched it."""
         self.nodes: dict[str, int] = {}
         self.edges = 0
-        for name, kind in EDGE_FIELDS.items():
-            setattr(self, name, np.empty(1 << 16, kind))
+        if not 0 < len(self.piece) <= KEPT_EDGES:
+            for name, kind in EDGE_FIELDS.items():
+                setattr(self, name, np.empty(1 << 16, kind))
 
     def _matches(self, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every piece in the text, as start, length and id: walk on from all starts at once."""
@@ -154,7 +157,7 @@ class Lattices:
 
     def _add(self, words: list[str]) -> None:
         # "\n" parts the words; no piece has one, so none is found across words.
-        text = "\n".join(map(_signs, words)) + "\n"
+        text = _signs("\n".join(words)) + "\n"
         spelt = "\n".join(words) + "\n"
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths + 1) - 1
@@ -328,8 +331,10 @@ def segmentations(lat: Lattices, texts: list[str | None], seeds: list[int], k: i
     words, cuts = [], [0]
     for text in texts:
         # The model puts a space before the text, which decoding takes away again.
-        for word in WORDS.findall(f" {text}") if text else []:
-            words += (word,) if len(word) < LONG_WORD else lat.parts(word)
+        found = WORDS.findall(f" {text}") if text else []
+        if max(map(len, found), default=0) >= LONG_WORD:
+            found = [part for word in found for part in ([word] if len(word) < LONG_WORD else lat.parts(word))]
+        words += found
         cuts.append(len(words))
     counts = np.diff(cuts)
     place = (np.arange(len(words)) - np.repeat(cuts[:-1], counts)).astype(np.uint64)
