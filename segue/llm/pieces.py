@@ -90,6 +90,11 @@ class Lattices:
         self.scores = scores
         self.rare = float(scores[[i for i in usable if scores[i] > -1e6]].min())
         self.bytes = sp.piece_to_id("<0x00>")
+        #: What each piece stands for; None where it takes others to tell, as for parts of a character.
+        self.spelt = [None] * self.size
+        for i in usable:
+            self.spelt[i] = sp.id_to_piece(i).replace(SPACE, " ")
+        self.spelt[self.bytes:self.bytes + 128] = map(chr, range(128))
         # Each beginning of a piece, by its hash, with the piece's id if it is a whole one, else -1.
         begins: dict[int, int] = {}
         for i in usable:
@@ -107,6 +112,13 @@ class Lattices:
         self.piece = np.empty(0)
         self.clear()
 
+    def read(self, ids: list[int]) -> str:
+        """The text that the pieces of a path stand for, as the model decodes it."""
+        try:
+            return "".join(map(self.spelt.__getitem__, ids))[1:]  # the first space is the model's own
+        except TypeError:  # characters in several bytes
+            return self.decode(ids)
+
     def clear(self) -> None:
         """Forget all words; the space for edges is used again unless a very long text has stretched it."""
         self.nodes: dict[str, int] = {}
@@ -409,7 +421,7 @@ def sample_encodings(docs: DataFrame, k: int, model: bytes, seed: int = 0, id_co
                 found = segmentations(lat, texts, seeds, k)
                 more = [_arrow(found)]
                 if read_back:
-                    more.append(pa.array([all(lat.decode(x["ids"].tolist()) == (t or "") for x in row)
+                    more.append(pa.array([all(lat.read(x["ids"].tolist()) == (t or "") for x in row)
                                           for t, row in zip(texts, found)], pa.bool_()))
                 yield pa.RecordBatch.from_arrays([*part.columns, *more], [*rest, *made])
 

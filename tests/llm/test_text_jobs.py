@@ -161,6 +161,13 @@ def test_cutting_long_words_keeps_the_probabilities():
         assert edge == -1 and path["log_prob"] == pytest.approx(log_p, abs=1e-3)
 
 
+@pytest.mark.parametrize("text", ["", " ", "  a", "a  b\n\n c", "\n", "naïve 東京 ▁ \t\0 x", "\U0001f600 ok", "1, 2.", "plain words here"])
+def test_paths_read_like_the_model_decodes_them(text):
+    lattices = pieces.Lattices(pieces.model_bytes())
+    for path in pieces.segmentations(lattices, [text], [4], 3)[0]:
+        assert lattices.read(path["ids"].tolist()) == lattices.decode(path["ids"].tolist()) == text
+
+
 def test_a_megabyte_of_letters_is_encoded_whole():
     lattices = pieces.Lattices(pieces.model_bytes())
     text = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=1 << 20))
