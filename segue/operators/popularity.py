@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.lists import is_blank, ngrams
@@ -75,10 +76,10 @@ def ngram_popularity(corpus: DataFrame, n: int = 2) -> DataFrame:
 
 
 def occurrence_counts(corpus: DataFrame, kind: str) -> DataFrame:
-    """(item, occurrences) for kind 'track', 'artist' or 'bigram'."""
+    """(item, occurrences) for kind 'track', 'album', 'artist' or 'bigram'."""
     if kind == "bigram":
         return ngram_popularity(corpus, 2).select(F.col("ngram").alias("item"), "occurrences")
-    field = {"track": "track_uri", "artist": "artist_uri"}[kind]
+    field = {"track": "track_uri", "album": "album_uri", "artist": "artist_uri"}[kind]
     return (corpus.select(F.explode(F.col("tracks")[field]).alias("item"))
             .where(~is_blank("item"))
             .groupBy("item").agg(F.count(F.lit(1)).cast("long").alias("occurrences")))
@@ -99,17 +100,19 @@ def singleton_share(counts: DataFrame, below: int = 2) -> DataFrame:
                       (F.col("items") - F.col("rare")).alias("kept"))
 
 
+def _counts_in_order(counts: DataFrame) -> DataFrame:
+    """(r, items, _before): the count-of-counts table with the number of items that occur more than r times."""
+    above = Window.orderBy(F.col("r").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return frequency_of_frequencies(counts).withColumn("_before", F.coalesce(F.sum("items").over(above), F.lit(0)))
+
+
 def head_mass(counts: DataFrame, k: int = 10000) -> DataFrame:
     """(n, head_sum, head_min, head_max, head_mean, head_share) of the k largest counts.
 
     The head is read from the count-of-counts table, which has one row per distinct
     count (at most about sqrt(2 * occurrences) rows), so items are never sorted.
     """
-    from pyspark.sql import Window
-    fof = frequency_of_frequencies(counts)
-    w = Window.orderBy(F.col("r").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    above = fof.withColumn("_before", F.coalesce(F.sum("items").over(w), F.lit(0)))
-    taken = above.withColumn("_take", F.greatest(F.lit(0), F.least(F.col("items"), F.lit(k) - F.col("_before"))))
+    taken = _counts_in_order(counts).withColumn("_take", F.greatest(F.lit(0), F.least(F.col("items"), F.lit(k) - F.col("_before"))))
     head = taken.agg(
         F.sum("_take").cast("long").alias("n"),
         F.sum(F.col("_take") * F.col("r")).cast("long").alias("head_sum"),
@@ -126,3 +129,43 @@ def rank_frequency(counts: DataFrame, item: str = "track_uri") -> DataFrame:
     """(rank, item, occurrences): 1-based rank by occurrences descending, ties by item."""
     return global_row_number(counts, [("occurrences", False), (item, True)], "rank").select(
         "rank", item, "occurrences")
+
+
+#: Sums of logs are added up one by one for so many ranks; beyond them a formula is as exact.
+SUMMED_RANKS = 100
+
+
+def _log_sums(last: Column, power: int) -> Column:
+    """The sum of ln(i) ** power over the ranks i = 1 .. ``last``, for power 1 or 2 (Euler-Maclaurin)."""
+    def formula(x, ln):
+        if power == 1:
+            return x * ln - x + ln / 2 + 1 / (12 * x) - 1 / (360 * x * x * x)
+        return x * ln * ln - 2 * x * ln + 2 * x + ln * ln / 2 + ln / (6 * x) - (2 * ln - 3) / (360 * x * x * x)
+
+    sums = list(itertools.accumulate((math.log(i) ** power for i in range(1, SUMMED_RANKS + 1)), initial=0.0))
+    rest = sums[-1] - formula(float(SUMMED_RANKS), math.log(SUMMED_RANKS))
+    x = F.greatest(last, F.lit(SUMMED_RANKS)).cast("double")
+    return F.when(last <= SUMMED_RANKS, F.get(F.lit(sums), last.cast("int"))).otherwise(formula(x, F.log(x)) + F.lit(rest))
+
+
+def power_law(counts: DataFrame, tops: tuple[int, ...] = (100, 1000, 10000, 0)) -> DataFrame:
+    """(top, items, slope, intercept, r_squared): how straight log10(occurrences) runs on log10(rank).
+
+    One row for each of ``tops``: the line through that many of the most frequent items, 0 for
+    all.  Items that occur equally often follow each other in rank, so the sums of the fit come
+    from the count-of-counts table, and no item is sorted.  With fewer than two items there is no
+    line; if all occur equally often it is level and explains nothing (``r_squared`` null).
+    """
+    end = F.col("_before") + F.col("items")
+    used = (_counts_in_order(counts).withColumn("top", F.explode(F.array(*(F.lit(top) for top in tops))))
+            .withColumn("_last", F.when(F.col("top") == 0, end).otherwise(F.least(end, F.col("top")))).where("_last > _before")
+            .select("top", "r", (F.col("_last") - F.col("_before")).cast("double").alias("n"), F.log10(F.col("r").cast("double")).alias("y"),
+                    *(((_log_sums(F.col("_last"), p) - _log_sums(F.col("_before"), p)) / math.log(10) ** p).alias("x" * p) for p in (1, 2))))
+    sums = used.groupBy("top").agg(F.sum("n").alias("n"), F.sum("x").alias("x"), F.sum("xx").alias("xx"), F.expr("sum(n * y)").alias("y"),
+                                   F.expr("sum(n * y * y)").alias("yy"), F.expr("sum(x * y)").alias("xy"), F.expr("min(r) = max(r)").alias("level"))
+    sums = counts.sparkSession.createDataFrame([(top,) for top in tops], "top int").join(sums, "top", "left")
+    spread_x, spread_y, both = (F.expr(e) for e in ("xx - x * x / n", "yy - y * y / n", "xy - x * y / n"))
+    slope = F.when(F.col("n") < 2, None).when(F.col("level"), 0.0).otherwise(both / spread_x)
+    lines = sums.select("*", slope.alias("slope"), F.when((F.col("n") >= 2) & ~F.col("level"), both * both / (spread_x * spread_y)).alias("r_squared"))
+    return lines.select("top", F.coalesce("n", F.lit(0)).cast("long").alias("items"), "slope",
+                        F.expr("(y - slope * x) / n").alias("intercept"), "r_squared")

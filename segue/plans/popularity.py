@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segue.operators import popularity as pop
+from segue.operators.companions import similar_items
 from segue.operators.ranking import global_row_number
 from segue.plans.common import load_corpus
 
@@ -45,6 +46,17 @@ def head_mass(spark: SparkSession, data_dir: str, k: int = 10000) -> DataFrame:
     return _per_kind(load_corpus(spark, data_dir), lambda c: pop.head_mass(c, k), ("track", "bigram"))
 
 
+def power_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(kind, top, items, slope, intercept, r_squared): how well a power law describes each kind's popularity."""
+    return _per_kind(load_corpus(spark, data_dir), pop.power_law, ("track", "album", "artist", "bigram"))
+
+
+def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """(track_uri, rank, similar_uri, shared, distance): the k tracks that most often share each track's playlists."""
+    lists = load_corpus(spark, data_dir).select("pid", F.col("tracks.track_uri").alias("items"))
+    return similar_items(lists, k=k).select(F.col("item").alias("track_uri"), "rank", F.col("similar").alias("similar_uri"), "shared", "distance")
+
+
 def rank_frequency_curve(spark: SparkSession, data_dir: str, lo: int = 1, hi: int | None = None) -> DataFrame:
     """(rank, track_uri, occurrences, log_rank, log_count) for ranks in [lo, hi]."""
     counts = pop.item_popularity(load_corpus(spark, data_dir), "track_uri").select("track_uri", "occurrences")
