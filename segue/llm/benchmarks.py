@@ -40,7 +40,9 @@ def seeds(df: DataFrame) -> DataFrame:
     pairs = df.withColumn("pairs", F.expr(f"zip_with(words, {_from('words', 1)}, (a, b) -> xxhash64(a, b))"))
     masks = [f"zip_with(pairs, {_from('pairs', 2 + n)}, (a, b) -> xxhash64(a, b, {n}))" for n in IGNORED]
     keep = [c for c in df.columns if c != "words"]
-    rows = pairs.select(*keep, F.expr("size(words)").alias("n"), F.posexplode(F.expr(f"concat(pairs, {', '.join(masks)})")).alias("at", "seed"))
+    # Counted before the arrays are dealt out, or each seed would carry all words of its text along.
+    counted = pairs.select(*keep, "pairs", F.expr("size(words)").alias("n"))
+    rows = counted.select(*keep, "n", F.posexplode(F.expr(f"concat(pairs, {', '.join(masks)})")).alias("at", "seed"))
     return rows.select(*keep, "seed", F.expr("at % n").alias("at"), F.expr("at < n").alias("pair"))
 
 
