@@ -165,4 +165,4 @@ def test_texts_of_several_megabytes(spark):
     named = language.identify(rows, language.fit(rows)).collect()
     assert [r.languages[0].lang for r in named] == ["en", "en", "xx"]
     assert toxicity.SentenceModel(-20.0, {f: 30.0 for f in toxicity.features("mail")}).score(text) > 0.9
-    assert {r.id: r.n_words for r in quality.judge(rows).collect()} == {1: 500_012, 2: 500_012, 3: 1}
+    assert {r.id: r.counts.n_words for r in quality.judge(rows).collect()} == {1: 500_012, 2: 500_012, 3: 1}
