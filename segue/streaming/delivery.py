@@ -1,4 +1,4 @@
-"""Reading delivered playlist files as a stream, one whole file at a time.
+"""Reading delivered playlist files as a stream of whole files.
 
 A delivered file is UTF-8 text with one JSON playlist per line.  The stream reads
 each file as a single record (``wholetext``) so a file is never split across
@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """(file, line_no, text) rows of files arriving in ``landing_dir``."""
-    raw = (spark.readStream.format("text").option("wholetext", "true")
-           .option("maxFilesPerTrigger", files_per_batch).load(landing_dir))
+#: Waiting files are taken together up to this size, so their number does not set the number of batches.
+BATCH_BYTES = 1 << 30
+
+
+def read_delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """(file, line_no, text) rows of files arriving in ``landing_dir``.
+
+    A micro-batch takes the files that wait, up to ``BATCH_BYTES`` or, if given, ``files_per_batch``.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    raw = spark.readStream.format("text").option("wholetext", "true").option(*limit).load(landing_dir)
     return file_lines(raw.select(F.col("_metadata.file_name").alias("file"), "value"))
 
 

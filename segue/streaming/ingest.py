@@ -34,7 +34,7 @@ def ingest_batch(lines: DataFrame, out_dir: str) -> None:
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                        available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops when all files are done."""
     lines = read_delivery_stream(spark, landing_dir, files_per_batch)
     writer = (lines.writeStream.foreachBatch(lambda df, _: ingest_batch(df, out_dir))

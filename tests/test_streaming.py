@@ -94,3 +94,13 @@ def test_precedence_is_the_order_of_an_upsert(spark):
     rows = [(at, src, f"{src}{n}" if src else None, n if src else None) for at in (None, 1, 2, -5) for src in (0, 1) for n in (1, 2)]
     table = spark.createDataFrame(rows, "modified_at long, _src int, _file string, _line int")
     assert table.orderBy(*newest_first()).collect() == table.orderBy(precedence()).collect()
+
+
+def test_waiting_files_share_a_batch(spark, tmp_path):
+    now, state = start(spark, tmp_path)
+    for n in range(6):
+        deliver(tmp_path / "many", f"{n}.json", [(1, 20 + n, ["b"] * n), (10 + n, 1, ["d"])])
+    query = popularity.start_popularity_stream(spark, str(tmp_path / "many"), state, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+    assert counted(spark, state) == expected(now | {1: ["b"] * 5} | {10 + n: ["d"] for n in range(6)})
