@@ -3,11 +3,9 @@
 A playlist is the set of distinct indices of its vector.  Jaccard distance is
 ``1 - |A and B| / |A or B|``.
 
-* ``batch_neighbors`` answers every query in one job: signatures are exploded to
-  (table, hash) rows and equi-joined, pairs are de-duplicated, then exact distances
-  are computed with ``array_intersect`` and ranked with a per-query window.
-* ``exact_neighbors`` joins an inverted index (index -> playlists) and counts shared
-  indices per pair, so only pairs that share something are ever formed.
+* ``batch_neighbors`` and ``exact_neighbors`` answer every query in one job.  Queries meet
+  blocks of the corpus, whose inverted index (index -> playlists) counts the shared indices;
+  the first also asks for a common min-hash value.
 * ``similarity_join`` uses prefix filtering (rare indices first): two sets with
   similarity of at least s must share an index among the first
   ``|A| - ceil(s |A|) + 1`` of each, so pairs that only share popular indices are
@@ -20,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segue.functions.minhash import DEFAULT_TABLES, hash_parameters, signature
+from segue.operators.set_blocks import nearest_sets
 
 DEFAULT_K = 100
 DEFAULT_MIN_TERMS = 2
@@ -43,68 +42,21 @@ def jaccard_distance(a: Column, b: Column, size_a: Column, size_b: Column) -> Co
     return F.lit(1.0) - shared.cast("double") / (size_a + size_b - shared).cast("double")
 
 
-def _buckets(signed: DataFrame, key: str) -> DataFrame:
-    return signed.select(F.col("pid").alias(key), F.posexplode("signature").alias("table", "hash"))
-
-
-def _attach_distance(pairs: DataFrame, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    q = queries.select("pid", F.col("items").alias("_qa"), F.col("n_items").alias("_qn"))
-    c = corpus.select(F.col("pid").alias("recpid"), F.col("items").alias("_ca"),
-                      F.col("n_items").alias("_cn"))
-    return (pairs.join(q, "pid").join(c, "recpid")
-            .select("pid", "recpid",
-                    jaccard_distance(F.col("_qa"), F.col("_ca"), F.col("_qn"), F.col("_cn")).alias("distance")))
-
-
-def rank_neighbors(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """(pid, rank, recpid, distance): the k closest per query, ties by recpid."""
-    w = Window.partitionBy("pid").orderBy("distance", "recpid")
-    return (scored.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select("pid", "rank", "recpid", "distance"))
-
-
-#: The corpus playlists that hold a key are dealt to this many tasks, whether they are few or many.
-SALTS = 8
-
-
-def _meet(queries: DataFrame, corpus: DataFrame, keys: list[str], exclude_self: bool) -> DataFrame:
-    """Join (pid, keys) with (recpid, keys); a key that much of the corpus holds is spread over tasks.
-
-    Rows hold ids and sizes only.  Adaptive execution splits what is still uneven.
-    """
-    asked = queries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    dealt = corpus.withColumn("_salt", F.pmod(F.xxhash64("recpid"), F.lit(SALTS)).cast("int"))
-    met = asked.join(dealt, [*keys, "_salt"])
-    return met.where(F.col("pid") != F.col("recpid")) if exclude_self else met
-
-
 def batch_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,
                     params: list[tuple[int, int]] | None = None, exclude_self: bool = False) -> DataFrame:
     """Up to k nearest corpus playlists per query among its min-hash candidates.
 
-    Candidates are corpus playlists sharing a (table, hash) bucket with the query.  Item
-    lists join only distinct pairs, and each task ranks its own pairs before the last ranking.
+    Candidates are corpus playlists that share a value with the query in one hash table.
     """
     params = params or hash_parameters(DEFAULT_TABLES)
     cs = corpus_sets if "signature" in corpus_sets.columns else with_signatures(corpus_sets, params)
-    queries = _buckets(with_signatures(query_sets, params), "pid")
-    pairs = _meet(queries, _buckets(cs, "recpid"), ["table", "hash"], exclude_self).select("pid", "recpid").distinct()
-    return rank_neighbors(_attach_distance(pairs, query_sets, cs), k)
+    return nearest_sets(with_signatures(query_sets, params), cs, k, exclude_self)
 
 
 def exact_neighbors(query_sets: DataFrame, corpus_sets: DataFrame, k: int = DEFAULT_K,
                     exclude_self: bool = False) -> DataFrame:
-    """The k corpus playlists with the smallest exact distance (< 1) per query.
-
-    Both sides meet in an inverted index; the rows of a pair are its shared indices, so
-    counting them gives the distance without the item lists.
-    """
-    queries = query_sets.select("pid", F.col("n_items").alias("_qn"), F.explode("items").alias("item"))
-    corpus = corpus_sets.select(F.col("pid").alias("recpid"), F.col("n_items").alias("_cn"), F.explode("items").alias("item"))
-    shared = _meet(queries, corpus, ["item"], exclude_self).groupBy("pid", "recpid", "_qn", "_cn").agg(F.count("*").alias("_n"))
-    distance = F.lit(1.0) - F.col("_n").cast("double") / (F.col("_qn") + F.col("_cn") - F.col("_n")).cast("double")
-    return rank_neighbors(shared.select("pid", "recpid", distance.alias("distance")), k)
+    """The k corpus playlists with the smallest exact distance (< 1) per query."""
+    return nearest_sets(query_sets.select("pid", "items"), corpus_sets.select("pid", "items"), k, exclude_self)
 
 
 def neighbor_lists(neighbors: DataFrame, queries: DataFrame) -> DataFrame:
