@@ -11,7 +11,9 @@ from segue.operators import continuation as cont
 from segue.operators import similarity as sim
 from segue.operators import vocabulary as voc
 from segue.operators.features import merge_features
+from segue.operators.id_lists import id_lists
 from segue.operators.snapshots import latest_snapshots
+from segue.operators.voting import ranked_votes
 from segue.sources import tables
 
 
@@ -65,7 +67,6 @@ class Search:
         self._feature_vocab = None
         self._track_vocab = None
         self._corpus_sets = None
-        self._track_counts = None
         self._track_lists = None
 
     @property
@@ -82,7 +83,7 @@ class Search:
 
     def release(self) -> None:
         """Drop the cached corpus, vocabularies and index (after results are written)."""
-        for df in (self.corpus, self._feature_vocab, self._track_vocab, self._corpus_sets, self._track_counts, self._track_lists):
+        for df in (self.corpus, self._feature_vocab, self._track_vocab, self._corpus_sets, self._track_lists):
             if df is not None:
                 df.unpersist()
 
@@ -103,21 +104,16 @@ class Search:
             self._corpus_sets = sim.with_signatures(sets, self.params).persist(StorageLevel.MEMORY_AND_DISK)
         return self._corpus_sets
 
-    def track_counts(self) -> DataFrame:
-        """(recpid, track_uri, n) of the corpus, the right side of every vote join."""
-        if self._track_counts is None:
-            self._track_counts = cont.playlist_track_counts(self.corpus).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._track_counts
-
     def track_lists(self) -> DataFrame:
         """(recpid, tids): the vocabulary tracks on each corpus list, repeats included."""
         if self._track_lists is None:
-            index = self.track_vocab.select(F.col("term").alias("track_uri"), "tid")
-            entries = self.corpus.select(F.col("pid").alias("recpid"), F.explode("tracks.track_uri").alias("track_uri"))
-            self._track_lists = (entries.join(index, "track_uri").groupBy("recpid")
-                                 .agg(F.collect_list("tid").alias("tids")).persist(StorageLevel.MEMORY_AND_DISK))
+            self._track_lists = self._lists(self.track_vocab).persist(StorageLevel.MEMORY_AND_DISK)
         return self._track_lists
 
+    def _lists(self, index: DataFrame) -> DataFrame:
+        entries = self.corpus.select("pid", F.explode("tracks.track_uri").alias("term"))
+        return id_lists(entries.join(index.select("term", "tid").hint("shuffle_hash"), "term").select("pid", "tid")).toDF("recpid", "tids")
+
     def query_sets(self) -> DataFrame:
         return sim.item_sets(voc.index_sets(self.bags(self.queries), self.feature_vocab), self.min_terms)
 
@@ -131,8 +127,18 @@ class Search:
         return cont.seed_tracks(self.queries)
 
     def votes(self, neighbors: DataFrame) -> DataFrame:
-        return cont.votes_from_counts(neighbors, self.track_counts())
-
-    def ranked_candidates(self, neighbors: DataFrame, limit: int | None = None) -> DataFrame:
-        votes = self.votes(neighbors)
-        return cont.rank_candidates(votes, self.track_vocab, limit)
+        """(pid, track_uri, votes) of all tracks on the neighbours' lists, also those outside the vocabulary."""
+        index = track_vocabulary(self.corpus, min_df=1, size=2 ** 31 - 1).persist()
+        return self._named(ranked_votes(neighbors, self._lists(index)), index).select("pid", "track_uri", "votes")
+
+    @staticmethod
+    def _named(ranked: DataFrame, index: DataFrame) -> DataFrame:
+        return ranked.join(index.select("tid", F.col("term").alias("track_uri")), "tid").select("pid", "rank", "track_uri", "votes", "tid")
+
+    def ranked_candidates(self, neighbors: DataFrame, limit: int | None = None, new: bool = False) -> DataFrame:
+        """(pid, rank, track_uri, votes, tid): voted vocabulary tracks, with ``new`` without the query's seeds."""
+        seeds = None
+        if new:
+            index = self.track_vocab.select(F.col("term").alias("track_uri"), "tid")
+            seeds = id_lists(self.seeds().join(index, "track_uri").select("pid", "tid")).toDF("pid", "tids")
+        return self._named(ranked_votes(neighbors, self.track_lists(), seeds, limit), self.track_vocab)

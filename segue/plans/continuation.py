@@ -30,8 +30,7 @@ def recommendation_lists(search: Search, k: int = sim.DEFAULT_K, n: int = cont.D
     """(pid, tracks) for every query: non-seed candidates by rank, then the pool."""
     neighbors = search.neighbors(k, exact=exact)
     seeds = search.seeds()
-    votes = cont.remove_seeds(search.votes(neighbors), seeds)
-    cands = cont.candidate_lists(cont.rank_candidates(votes, search.track_vocab, limit=n))
+    cands = cont.candidate_lists(search.ranked_candidates(neighbors, limit=n, new=True))
     if own_backfill:
         widest = (seeds.groupBy("pid").count().agg(F.max("count")).collect()[0][0]) or 0
         pool_rows = search.track_vocab.orderBy("tid").limit(pool_size + widest)
@@ -119,7 +118,7 @@ def _stages(search: Search, k: int):
     searched = search.query_sets().select("pid")
     neighbors = search.neighbors(k).persist()
     ranked = search.ranked_candidates(neighbors)
-    fresh = cont.remove_seeds(ranked, search.seeds())
+    fresh = search.ranked_candidates(neighbors, new=True)
     return searched, neighbors, ranked, fresh
 
 
