@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: Trigrams are hashed to this many buckets.
 BUCKETS = 1 << 16
@@ -18,6 +17,8 @@ SMOOTHING = 0.3
 #: A task counts this many languages at once, and hands its counts on before it takes up another.
 COUNTED_AT_ONCE = 256
 UNDETERMINED = "und"
+#: Type of the column that ``identify`` adds.
+LANGUAGES = "array<struct<lang:string,proportion:double>>"
 #: Steps of expectation-maximisation for each set of languages.
 EM_ROUNDS = 20
 
@@ -127,16 +128,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     """
     rest = [c for c in docs.columns if c != "languages"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    place = rest.index(text_col)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("lang", pa.string()), ("proportion", pa.float64())]))
-        for batch in batches:
-            found = [[{"lang": lang, "proportion": p} for lang, p in shared.value.proportions(t.as_py())]
-                     for t in batch.column(place)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*rest, "languages"])
-
-    kept = docs.select(*(F.col(f"`{c}`") for c in rest))
-    added = T.StructType.fromDDL("languages array<struct<lang:string,proportion:double>>")
-    schema = T.StructType(kept.schema.fields + added.fields)
-    return kept.mapInArrow(run, schema)
+    # Only the text goes to Python and only its languages come back, so that no task holds the other columns or a second copy of the text there.
+    @F.arrow_udf(LANGUAGES)
+    def languages(texts: pa.Array) -> pa.Array:
+        found = [[{"lang": lang, "proportion": p} for lang, p in shared.value.proportions(t.as_py())] for t in texts]
+        return pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("proportion", pa.float64())])))
+
+    return docs.select(*(F.col(f"`{c}`") for c in rest), languages(F.col(f"`{text_col}`")).alias("languages"))

@@ -53,6 +53,12 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert {i: c for i, (_, c) in got.items()} == label and label[202] == 200
 
 
+def test_languages_leave_other_columns_in_spark(spark):
+    found = language.identify(docs(spark, [(1, "owl")]), language.LanguageModel([], np.zeros((0, language.BUCKETS), np.int64)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
 def test_language_of_mixed_and_empty_texts(spark):
     rows = [(i, prose(i, 80), "en") for i in range(9)] + [(20 + i, prose(i, 80)[::-1], "ne") for i in range(9)]
     model = language.fit(spark.createDataFrame(rows + [(50, None, "en"), (51, "x", None)], "doc_id long, text string, lang string"))
