@@ -61,24 +61,31 @@ def check_lists(lists: DataFrame, queries: DataFrame) -> None:
 
 def continue_playlists(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        k: int = sim.DEFAULT_K, n: int = cont.DEFAULT_LIST_LENGTH,
-                       team: str = DEFAULT_TEAM, contact: str = DEFAULT_CONTACT) -> DataFrame:
-    """Flagship: n new tracks for every query, written as a table and a submission file."""
+                       team: str = DEFAULT_TEAM, contact: str = DEFAULT_CONTACT,
+                       shared: Search | None = None) -> DataFrame:
+    """Flagship: n new tracks for every query, written as a table and a submission file.
+
+    A ``shared`` search over the same tables is used as it is; its owner releases it.
+    """
     out_dir = out_dir or scratch_path(spark, "continuation")
-    search = Search(spark, data_dir)
+    search = shared or Search(spark, data_dir)
     lists = persist_lists(spark, recommendation_lists(search, k, n), out_dir)
     check_lists(lists, search.queries)
     sinks.write_submission(sinks.submission_text(lists, team, contact), os.path.join(out_dir, "submission"))
-    search.release()
+    if shared is None:
+        search.release()
     return cont.explode_lists(lists)
 
 
 def continue_playlists_exact(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             k: int = sim.DEFAULT_K, n: int = cont.DEFAULT_LIST_LENGTH) -> DataFrame:
+                             k: int = sim.DEFAULT_K, n: int = cont.DEFAULT_LIST_LENGTH,
+                             shared: Search | None = None) -> DataFrame:
     """The continuation with exact nearest neighbours instead of min-hash candidates."""
     out_dir = out_dir or scratch_path(spark, "continuation-exact")
-    search = Search(spark, data_dir)
+    search = shared or Search(spark, data_dir)
     lists = persist_lists(spark, recommendation_lists(search, k, n, exact=True), out_dir)
-    search.release()
+    if shared is None:
+        search.release()
     return cont.explode_lists(lists)
 
 

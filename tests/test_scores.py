@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segue.operators import evaluation as ev
+from segue.operators import vocabulary
 from segue.plans import corpus, evaluation, search
 
 
@@ -47,6 +48,14 @@ def test_continuation_scores_and_comparison_agree(spark, sf0001):
     assert sum(r.minhash_ndcg * r.scored for r in kinds if r.scored) / mean[1] == pytest.approx(mean[0])
 
 
+def test_comparison_prepares_one_search(spark, sf0001, monkeypatch):
+    fitted = []
+    fit = vocabulary.fit_vocabulary
+    monkeypatch.setattr(vocabulary, "fit_vocabulary", lambda *args, **options: fitted.append(1) or fit(*args, **options))
+    evaluation.compare_continuation_methods(spark, sf0001)
+    assert len(fitted) == 2  # features and tracks, for all three methods
+
+
 def test_title_neighbors_equal_brute_force(spark, odd_dir):
     words = {"corpus": {}, "query": {}}
     for r in corpus.canonical_title_tokens(spark, odd_dir).collect():
